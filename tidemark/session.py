@@ -56,12 +56,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        # The configured root, not the context's own sub-folder, so that
+        # fixed locations such as the published manifest stay the same
+        # from one run to the next.
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="tidemark-checkpoints-")
