@@ -17,19 +17,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import month_boundary_diff, month_index
 from tidemark.schemas import MARKER, MAX_MARKER_MONTHS
 
-T = F.col("last_modified")
+
+def _time() -> Column:
+    return F.col("last_modified")
 
 
 def marker_rows(inventory: DataFrame) -> DataFrame:
     """Markers that can back a file: exact type, a district and a time."""
     return inventory.where(
-        (F.col("file_type") == MARKER) & F.col("district").isNotNull() & T.isNotNull()
+        (F.col("file_type") == MARKER) & F.col("district").isNotNull() & _time().isNotNull()
     )
 
 
@@ -46,8 +48,8 @@ def marker_reach(
     """
     per_month = (
         marker_rows(inventory)
-        .groupBy(*scope, "district", month_index(T).alias("marker_month"))
-        .agg(F.max(T).alias("latest_marker"))
+        .groupBy(*scope, "district", month_index(_time()).alias("marker_month"))
+        .agg(F.max(_time()).alias("latest_marker"))
     )
     spread = per_month.select(
         *scope,
@@ -74,9 +76,9 @@ def backed_files(
     """
     reach = marker_reach(inventory, scope, max_months).withColumnRenamed("file_month", "_file_month")
     return (
-        files.withColumn("_file_month", month_index(T))
+        files.withColumn("_file_month", month_index(_time()))
         .join(reach, on=[*scope, "district", "_file_month"], how="inner")
-        .where(T < F.col("backed_until"))
+        .where(_time() < F.col("backed_until"))
         .select(*files.columns)
     )
 
@@ -95,7 +97,7 @@ def marker_interval_join(
     """
     markers = (
         marker_rows(inventory)
-        .select(*scope, "district", T.alias("legacy_date"))
+        .select(*scope, "district", _time().alias("legacy_date"))
         .distinct()
         .withColumn("_marker_month", month_index(F.col("legacy_date")))
         .withColumn(
@@ -106,9 +108,9 @@ def marker_interval_join(
     )
     return (
         files.distinct()
-        .withColumn("_file_month", month_index(T))
+        .withColumn("_file_month", month_index(_time()))
         .join(markers, on=[*scope, "district", "_file_month"], how="inner")
-        .where(F.col("legacy_date") > T)
+        .where(F.col("legacy_date") > _time())
         .select(*files.columns, "legacy_date")
     )
 
@@ -129,12 +131,12 @@ def next_marker(
     district and day.
     """
     keys = [*scope, "district"]
-    file_times = files.select(*keys, T).distinct().withColumn("_is_file", F.lit(1))
-    marker_times = marker_rows(inventory).select(*keys, T).distinct().withColumn("_is_file", F.lit(0))
-    events = file_times.unionByName(marker_times).withColumn("_day", F.to_date(T))
-    marker_time = F.when(F.col("_is_file") == 0, T)
+    file_times = files.select(*keys, _time()).distinct().withColumn("_is_file", F.lit(1))
+    marker_times = marker_rows(inventory).select(*keys, _time()).distinct().withColumn("_is_file", F.lit(0))
+    events = file_times.unionByName(marker_times).withColumn("_day", F.to_date(_time()))
+    marker_time = F.when(F.col("_is_file") == 0, _time())
 
-    in_day = Window.partitionBy(*keys, "_day").orderBy(T.desc(), F.col("_is_file").desc()).rowsBetween(
+    in_day = Window.partitionBy(*keys, "_day").orderBy(_time().desc(), F.col("_is_file").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     same_day = events.withColumn("_same_day_next", F.min(marker_time).over(in_day)).where(F.col("_is_file") == 1)
@@ -147,7 +149,7 @@ def next_marker(
         .drop("_day_first_marker")
     )
     nearest = same_day.join(days, on=[*keys, "_day"], how="inner").select(
-        *keys, T, F.coalesce("_same_day_next", "_later_day_next").alias("next_marker")
+        *keys, _time(), F.coalesce("_same_day_next", "_later_day_next").alias("next_marker")
     )
     return files.join(nearest, on=[*keys, "last_modified"], how="left")
 
@@ -166,16 +168,16 @@ def unbacked_files(
     """
     keys = [*scope, "district"]
     reach = marker_reach(inventory, scope, max_months).withColumnRenamed("file_month", "_file_month")
-    last_marker = marker_rows(inventory).groupBy(*keys).agg(F.max(T).alias("_last_marker"))
+    last_marker = marker_rows(inventory).groupBy(*keys).agg(F.max(_time()).alias("_last_marker"))
     distinct_files = files.distinct()
     return (
-        distinct_files.withColumn("_file_month", month_index(T))
+        distinct_files.withColumn("_file_month", month_index(_time()))
         .join(reach, on=[*keys, "_file_month"], how="left")
-        .where(~F.coalesce(T < F.col("backed_until"), F.lit(False)))
+        .where(~F.coalesce(_time() < F.col("backed_until"), F.lit(False)))
         .join(last_marker, on=keys, how="left")
         .withColumn(
             "reason",
-            F.when(F.col("_last_marker") > T, F.lit("marker_too_far")).otherwise(F.lit("no_later_marker")),
+            F.when(F.col("_last_marker") > _time(), F.lit("marker_too_far")).otherwise(F.lit("no_later_marker")),
         )
         .select(*distinct_files.columns, "reason")
     )
@@ -184,4 +186,4 @@ def unbacked_files(
 def months_to_next_marker(files: DataFrame, inventory: DataFrame, scope: Sequence[str] = ("mode",)) -> DataFrame:
     """Distinct ``files`` with ``next_marker`` and ``months``, the month boundaries to it."""
     with_next = next_marker(files.distinct(), inventory, scope)
-    return with_next.withColumn("months", month_boundary_diff(T, F.col("next_marker")).cast("int"))
+    return with_next.withColumn("months", month_boundary_diff(_time(), F.col("next_marker")).cast("int"))

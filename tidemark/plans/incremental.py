@@ -16,7 +16,7 @@ district is ever sorted in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import changes as chg
@@ -34,21 +34,24 @@ from tidemark.session import work_area
 from tidemark.sources import snapshot
 from tidemark.sources.tables import Tables
 
-T = F.col("last_modified")
 ARCHIVE = "archive"
 
 
+def _time() -> Column:
+    return F.col("last_modified")
+
+
 def incremental_candidates(changes: DataFrame) -> DataFrame:
     """Rows of a change set that qualify under the incremental marker rules."""
     marker_facts = (
         changes.where((F.col("file_type") == MARKER) & F.col("district").isNotNull())
         .groupBy("district")
-        .agg(F.lit(True).alias("_has_marker"), F.max(T).alias("_latest_marker"))
+        .agg(F.lit(True).alias("_has_marker"), F.max(_time()).alias("_latest_marker"))
     )
     data = changes.where(F.col("file_type").isin(list(DATA_FILE_TYPES)))
     student_ok = (F.col("file_type") == STUDENT) & (F.col("district").isNull() | F.col("_has_marker").isNotNull())
     grade_ok = (
-        (F.col("file_type") == COURSE_GRADE) & F.col("district").isNotNull() & (T < F.col("_latest_marker"))
+        (F.col("file_type") == COURSE_GRADE) & F.col("district").isNotNull() & (_time() < F.col("_latest_marker"))
     )
     return (
         data.join(marker_facts, on="district", how="left")
