@@ -39,7 +39,12 @@ from tidemark.sources import csv, snapshot, versions
 from tidemark.sources.tables import Tables
 
 MANIFEST_CSV_SCHEMA = T.StructType([MANIFEST_SCHEMA[c] for c in MANIFEST_CSV_COLUMNS])
-MANIFEST_ORDER = (F.col("district").asc_nulls_last(), F.col("file_type").asc_nulls_last())
+
+
+def manifest_order() -> list:
+    """Published row order: district, then file type, NULL last."""
+    return [F.col("district").asc_nulls_last(), F.col("file_type").asc_nulls_last()]
+
 
 # Default locations inside the shared work area.
 PUBLISHED_MANIFEST = ("published", "files_to_process")
@@ -53,7 +58,7 @@ def manifest_csv_frame(manifest: DataFrame) -> DataFrame:
 
 def write_manifest_csv(manifest: DataFrame, path: str) -> int:
     """Write a manifest as one CSV with a header into the new folder ``path``."""
-    return csv.write_csv(manifest_csv_frame(manifest), path, MANIFEST_ORDER)
+    return csv.write_csv(manifest_csv_frame(manifest), path, manifest_order())
 
 
 def read_manifest_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -62,7 +67,7 @@ def read_manifest_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def publish_manifest(manifest: DataFrame, location: str) -> versions.Version:
     """Make ``manifest`` the CSV published at ``location``, replacing the previous one."""
-    return csv.publish_csv(manifest_csv_frame(manifest), location, MANIFEST_ORDER)
+    return csv.publish_csv(manifest_csv_frame(manifest), location, manifest_order())
 
 
 def read_published_manifest(spark: SparkSession, location: str) -> DataFrame:
@@ -150,7 +155,7 @@ def publish_incremental_manifest_job(spark: SparkSession, tables_dir: str) -> Da
     """Publish the incremental manifest as CSV at its fixed location and read it back."""
     location = work_area(spark, *PUBLISHED_INCREMENTAL)
     manifest = inc.incremental_manifest_job(spark, tables_dir)
-    csv.publish_csv(manifest.select(*INCREMENTAL_COLUMNS), location, MANIFEST_ORDER)
+    csv.publish_csv(manifest.select(*INCREMENTAL_COLUMNS), location, manifest_order())
     return csv.read_published(spark, location, INCREMENTAL_SCHEMA)
 
 
