@@ -1,9 +1,10 @@
 """Differences between the current listing and an earlier snapshot.
 
 Rows are compared on all six file columns with NULL equal to NULL, and each
-distinct row counts once (``EXCEPT`` semantics).  Spark plans ``subtract`` as
-a NULL-safe anti join plus a de-duplicating aggregate, both hash-partitioned on
-the whole row, so no key is hot unless whole rows repeat.
+distinct row counts once (``EXCEPT`` semantics).  Both sides are
+de-duplicated first, which Spark does as a map-side partial aggregate, so
+even a row repeated millions of times reaches the anti join once; only then
+are they matched with a NULL-safe anti join hash-partitioned on the whole row.
 """
 
 from __future__ import annotations
@@ -20,18 +21,28 @@ def comparable(df: DataFrame) -> DataFrame:
     return filter_file_types(df, KNOWN_FILE_TYPES).select(*FILE_COLUMNS)
 
 
+def distinct_except(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Distinct rows of ``left`` with no equal row (NULL equal to NULL) in ``right``."""
+    theirs = right.distinct().select(*[F.col(c).alias(f"_r_{c}") for c in left.columns])
+    same = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in left.columns]
+    cond = same[0]
+    for c in same[1:]:
+        cond = cond & c
+    return left.distinct().join(theirs, cond, "left_anti")
+
+
 def change_set(current: DataFrame, previous: DataFrame) -> DataFrame:
     """Distinct rows of ``current`` with no equal row in ``previous``: new or altered files.
 
     Deleted files (only in ``previous``) are not reported.  ``previous`` may be
     empty, in which case every distinct current row is a change.
     """
-    return comparable(current).subtract(comparable(previous))
+    return distinct_except(comparable(current), comparable(previous))
 
 
 def removed_rows(current: DataFrame, previous: DataFrame) -> DataFrame:
     """Distinct rows of ``previous`` that ``current`` no longer has, with their old values."""
-    return comparable(previous).subtract(comparable(current))
+    return distinct_except(comparable(previous), comparable(current))
 
 
 def changed_districts(changes: DataFrame) -> DataFrame:
