@@ -310,3 +310,49 @@ def incremental_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Work units of the incremental manifest, NULL district last within a dataset."""
     manifest = inc.incremental_manifest_job(spark, tables_dir)
     return batching.batch_messages(manifest, [F.col("district").asc_nulls_last()], MESSAGE_COLUMNS, "all")
+
+
+# Operational reports ----------------------------------------------------------
+
+
+def awaiting_marker_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups whose newest data file has no backing marker yet while an older one has.
+
+    The manifest then hands out the older file; this report names both, so an
+    operator can see which districts are waiting on a completion marker.
+    """
+    inv = Tables(spark, tables_dir).inventory()
+    rows = filters.exclude_districts(filters.data_files(inv)).select(*MODE_FILE_COLUMNS)
+    newest = topn.latest_per_group(rows, GROUP).select(
+        *GROUP,
+        F.col("key").alias("newest_key"),
+        F.col("last_modified").alias("newest_modified"),
+        F.col("file_name").alias("newest_file_name"),
+        F.col("size").alias("newest_size"),
+    )
+    chosen = fm.group_winners(inv).select(
+        *GROUP, F.col("key").alias("chosen_key"), F.col("last_modified").alias("chosen_modified"),
+        F.col("file_name").alias("chosen_file_name"), F.col("size").alias("chosen_size"),
+    )
+    differs = ~(
+        F.col("newest_key").eqNullSafe(F.col("chosen_key"))
+        & F.col("newest_modified").eqNullSafe(F.col("chosen_modified"))
+        & F.col("newest_file_name").eqNullSafe(F.col("chosen_file_name"))
+        & F.col("newest_size").eqNullSafe(F.col("chosen_size"))
+    )
+    return newest.join(chosen, on=GROUP, how="inner").where(differs).select(
+        *GROUP, "newest_key", "newest_modified", "chosen_key", "chosen_modified"
+    )
+
+
+def late_listings(inventory: DataFrame, min_days: int = 1) -> DataFrame:
+    """Rows first listed more than ``min_days`` whole days after their modification time."""
+    lag = F.datediff(F.to_date("listed_at"), F.to_date("last_modified"))
+    return inventory.where(lag > F.lit(min_days)).select(
+        "mode", "district", "file_type", "key", "last_modified", "listed_at", lag.cast("int").alias("lag_days")
+    )
+
+
+def late_listings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows listed more than a day after modification: how late a streaming run must accept rows."""
+    return late_listings(Tables(spark, tables_dir).inventory())
