@@ -67,20 +67,20 @@ def commit(spark: SparkSession, root: str, version: Version) -> None:
     record.coalesce(1).write.mode("errorifexists").json(f"{_commits_path(root)}/{version.version}-{uuid.uuid4().hex[:8]}")
 
 
-def committed_versions(spark: SparkSession, root: str) -> DataFrame | None:
-    """All commit records under ``root``, or None when nothing was committed yet."""
+def _read_commits(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return (
-            spark.read.schema(COMMIT_SCHEMA)
-            .option("recursiveFileLookup", "true")
-            .json(_commits_path(root))
-        )
+        return spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return None
         raise
 
 
+def committed_versions(spark: SparkSession, root: str) -> DataFrame | None:
+    """All commit records under ``root``, or None when nothing was committed yet."""
+    return _read_commits(spark, _commits_path(root))
+
+
 def latest(spark: SparkSession, root: str, before: str | None = None) -> Version | None:
     """The newest committed version, optionally only those older than ``before``."""
     commits = committed_versions(spark, root)
@@ -99,14 +99,32 @@ def latest(spark: SparkSession, root: str, before: str | None = None) -> Version
 
 
 def find(spark: SparkSession, root: str, version: str) -> Version | None:
-    """The committed record of exactly ``version``, if there is one."""
-    commits = committed_versions(spark, root)
+    """The committed record of exactly ``version``, if there is one.
+
+    Only the records named after ``version`` are listed, so the cost does not
+    grow with the number of versions.
+    """
+    commits = _read_commits(spark, f"{_commits_path(root)}/{version}-*")
     if commits is None:
         return None
     row = commits.where(F.col("version") == F.lit(version)).select("version", "path", "n_rows").first()
     return None if row is None else Version(row["version"], row["path"], row["n_rows"])
 
 
+def latest_batch_before(spark: SparkSession, root: str, batch_id: int) -> Version | None:
+    """The newest committed micro-batch version older than ``batch_id``.
+
+    Looks at ``batch_id - 1`` first, which is the normal case, and lists all
+    records only when that one is missing.
+    """
+    if batch_id <= 0:
+        return None
+    previous = find(spark, root, batch_version_id(batch_id - 1))
+    if previous is not None:
+        return previous
+    return latest(spark, root, before=batch_version_id(batch_id))
+
+
 def write_version(
     spark: SparkSession,
     root: str,

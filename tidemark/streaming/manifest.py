@@ -104,7 +104,7 @@ class StreamingManifest:
         version = versions.batch_version_id(batch_id)
         if versions.find(spark, self.state_location, version) is not None:
             return
-        previous = versions.latest(spark, self.state_location, before=version)
+        previous = versions.latest_batch_before(spark, self.state_location, batch_id)
         old_reach, old_candidates = self._read_state(spark, previous)
 
         batch = batch.persist()
