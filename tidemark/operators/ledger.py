@@ -4,6 +4,11 @@ Ledger keys are matched exactly and NULL-safely (a NULL key matches a NULL
 key), per mode.  A plain ``NOT IN`` would return nothing as soon as the ledger
 held one NULL.  No broadcast is forced: the ledgers grow without bound, and
 adaptive execution broadcasts a side only once it has measured it small.
+
+When the rows to check are few (a manifest has at most one row per group),
+``loaded_among`` first keeps only the ledger rows whose key is among them.
+That semi join can broadcast the few keys and filter the ledger where it is
+read, so the ledger itself is never shuffled.
 """
 
 from __future__ import annotations
@@ -34,3 +39,20 @@ def ledger_anti_join(df: DataFrame, loaded: DataFrame, mode_col: str = "mode") -
 def ledger_semi_join(df: DataFrame, loaded: DataFrame, mode_col: str = "mode") -> DataFrame:
     """Rows of ``df`` whose ``key`` is among ``loaded`` keys of the same mode."""
     return df.join(_renamed(loaded, "_l"), on=_key_match(mode_col, "_l"), how="left_semi")
+
+
+def loaded_among(rows: DataFrame, students: DataFrame, grades: DataFrame, mode_col: str = "mode") -> DataFrame:
+    """Distinct ``(mode, key)`` of either ledger that match a key of ``rows`` in the same mode."""
+    wanted = rows.select(F.col(mode_col).alias("mode"), "key")
+    ledger_rows = students.select("mode", "key").unionByName(grades.select("mode", "key"))
+    return ledger_semi_join(ledger_rows, wanted).distinct()
+
+
+def drop_loaded(rows: DataFrame, students: DataFrame, grades: DataFrame, mode_col: str = "mode") -> DataFrame:
+    """Rows of a small result (such as manifest winners) whose key neither ledger of their mode holds."""
+    return ledger_anti_join(rows, loaded_among(rows, students, grades, mode_col), mode_col)
+
+
+def keep_loaded(rows: DataFrame, students: DataFrame, grades: DataFrame, mode_col: str = "mode") -> DataFrame:
+    """Rows of a small result whose key a ledger of their mode already holds."""
+    return ledger_semi_join(rows, loaded_among(rows, students, grades, mode_col), mode_col)

@@ -13,11 +13,12 @@ loaded.  Steps:
    aggregate, no window).
 4. Drop winners whose key either ledger of that mode already holds.  This
    happens after step 3 on purpose: a loaded winner leaves its group empty and
-   no older file takes its place.
+   no older file takes its place.  The ledgers are first filtered to the
+   winners' keys (``ledger.drop_loaded``), so they are read but not shuffled
+   when the winners are few enough to broadcast.
 
-The plan has no self-join and no window.  Its shuffles are two small
-aggregates over markers, the grouping of step 3 and the ledger
-de-duplication, all pre-aggregated map-side.
+The plan has no self-join and no window.  Its shuffles are a small aggregate
+over markers and the grouping of step 3, both pre-aggregated map-side.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import filters, ledger, markers, topn
 from tidemark.schemas import EXCLUDED_DISTRICTS, FILE_COLUMNS, MANIFEST_COLUMNS, MAX_MARKER_MONTHS, check_mode
-from tidemark.sources.tables import Tables, loaded_keys
+from tidemark.sources.tables import Tables
 
 GROUP = ("mode", "district", "file_type")
 
@@ -67,7 +68,7 @@ def full_manifest(
     last_modified, key``, one row per (mode, district, type) to load.
     """
     winners = group_winners(inventory, excluded, max_months)
-    unloaded = ledger.ledger_anti_join(winners, loaded_keys(students, grades))
+    unloaded = ledger.drop_loaded(winners, students, grades)
     return filters.project_manifest(unloaded).select(*MANIFEST_COLUMNS)
 
 

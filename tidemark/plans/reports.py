@@ -210,7 +210,7 @@ def suppressed_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups whose winner is already loaded, so the manifest yields nothing for them."""
     t = Tables(spark, tables_dir)
     winners = fm.group_winners(t.inventory())
-    loaded = ledger.ledger_semi_join(winners, loaded_keys(t.students(), t.grades()))
+    loaded = ledger.keep_loaded(winners, t.students(), t.grades())
     return loaded.select("mode", "district", "file_type", "file_name", "key", "last_modified")
 
 

@@ -178,7 +178,7 @@ class StreamingManifest:
 
     def manifest(self, spark: SparkSession, students: DataFrame, grades: DataFrame) -> DataFrame:
         """The manifest as of the last committed batch: winners not yet loaded."""
-        unloaded = ledger.ledger_anti_join(self.winners(spark), loaded_keys(students, grades))
+        unloaded = ledger.drop_loaded(self.winners(spark), students, grades)
         return filters.project_manifest(unloaded).select(*MANIFEST_COLUMNS)
 
     def changes(self, spark: SparkSession, students: DataFrame, grades: DataFrame) -> DataFrame:
