@@ -25,6 +25,11 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # Overflow and bad casts fail instead of producing wrong numbers.
     "spark.sql.ansi.enabled": "true",
+    # Streaming de-duplication keeps every reported row; keep that state on
+    # local disk rather than in executor memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -36,12 +41,18 @@ def recommended_conf(shuffle_partitions: int | None = None) -> dict[str, str]:
     return conf
 
 
-def build_session(master: str | None = None, app_name: str = "tidemark", **extra: str) -> SparkSession:
-    """Create or get a session with ``recommended_conf`` plus ``extra`` settings."""
+def build_session(
+    master: str | None = None, app_name: str = "tidemark", ui: bool = False, **extra: str
+) -> SparkSession:
+    """Create or get a session with ``recommended_conf`` plus ``extra`` settings.
+
+    The web UI stays off unless ``ui=True``.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**recommended_conf(), **extra}.items():
+    settings = {**recommended_conf(), "spark.ui.enabled": str(ui).lower(), **extra}
+    for k, v in settings.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
