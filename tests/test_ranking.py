@@ -64,3 +64,18 @@ def test_latest_per_group_equals_first_row(spark, rows):
         key=repr,
     )
     assert got == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=ROWS)
+def test_running_max_equals_window(spark, rows):
+    import datetime as dt
+
+    from tidemark.operators.topn import running_max_newest_first
+
+    data = [(g, None if t is None else dt.datetime(2024, 1, 1 + t), s) for g, t, s in rows]
+    df = spark.createDataFrame(data, "g string, last_modified timestamp_ntz, size bigint")
+    w = Window.partitionBy("g").orderBy(F.col("last_modified").desc_nulls_first(), F.col("size").desc_nulls_first())
+    want = sorted((tuple(r) for r in df.withColumn("final_max", F.max("last_modified").over(w)).collect()), key=repr)
+    got = sorted((tuple(r) for r in running_max_newest_first(df, ["g"]).collect()), key=repr)
+    assert got == want

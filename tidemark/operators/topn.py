@@ -35,3 +35,21 @@ def latest_per_group(df: DataFrame, group_cols: Sequence[str], drop_null_time: b
     if drop_null_time:
         out = out.where(F.col("last_modified").isNotNull())
     return out.select(*df.columns)
+
+
+def running_max_newest_first(df: DataFrame, group_cols: Sequence[str], name: str = "final_max") -> DataFrame:
+    """``df`` plus the running maximum of ``last_modified``, rows ordered newest first.
+
+    With NULL times first (as the newest) the running maximum over the
+    default frame is NULL on rows with a NULL time and the group's latest time
+    on every dated row.  So it is a grouped ``max`` joined back by group,
+    instead of a window that would sort each whole group in one task.  NULL
+    group values form one group.
+    """
+    alias = [f"_g{i}" for i in range(len(group_cols))]
+    latest = df.groupBy(*group_cols).agg(F.max("last_modified").alias("_group_max"))
+    latest = latest.select(*[F.col(c).alias(a) for c, a in zip(group_cols, alias)], "_group_max")
+    cond = [F.col(c).eqNullSafe(F.col(a)) for c, a in zip(group_cols, alias)]
+    joined = df.join(latest, on=cond, how="left")
+    value = F.when(F.col("last_modified").isNotNull(), F.col("_group_max"))
+    return joined.select(*df.columns, value.alias(name))
