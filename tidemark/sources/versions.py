@@ -111,20 +111,6 @@ def find(spark: SparkSession, root: str, version: str) -> Version | None:
     return None if row is None else Version(row["version"], row["path"], row["n_rows"])
 
 
-def latest_batch_before(spark: SparkSession, root: str, batch_id: int) -> Version | None:
-    """The newest committed micro-batch version older than ``batch_id``.
-
-    Looks at ``batch_id - 1`` first, which is the normal case, and lists all
-    records only when that one is missing.
-    """
-    if batch_id <= 0:
-        return None
-    previous = find(spark, root, batch_version_id(batch_id - 1))
-    if previous is not None:
-        return previous
-    return latest(spark, root, before=batch_version_id(batch_id))
-
-
 def write_version(
     spark: SparkSession,
     root: str,

@@ -18,11 +18,13 @@ DataFrame operations (``foreachBatch``):
 * ``changes``: the winners that changed in the batch.
 
 Every batch writes a new state version committed under its batch id
-(``sources.versions``).  A replayed batch finds its version committed and
-does nothing; a batch stopped part-way left an uncommitted folder no reader
-sees and is recomputed from the previous committed version.  Together with
-the stream's own checkpoint of source progress this makes a restart resume
-exactly where the stopped run left off.
+(``sources.versions``).  The job remembers its last committed version; after
+a restart it reads it once from the commit records.  A replayed batch whose
+version is already committed does nothing; a batch stopped part-way left an
+uncommitted folder no reader sees and is recomputed from the previous
+committed version.  Together with the stream's own checkpoint of source
+progress this makes a restart resume exactly where the stopped run left off.
+A state location belongs to one stream checkpoint.
 
 District exclusion applies on input and the ledgers when the manifest is
 read, after the winners are chosen, as in the batch manifest.
@@ -31,7 +33,7 @@ read, after the winners are chosen, as in the batch manifest.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +82,7 @@ class StreamingManifest:
     state_location: str
     excluded: Sequence[str] = EXCLUDED_DISTRICTS
     max_months: int = MAX_MARKER_MONTHS
+    _progress: dict = field(default_factory=dict, compare=False, repr=False)
 
     # Input ---------------------------------------------------------------------
 
@@ -98,13 +101,19 @@ class StreamingManifest:
             spark.read.schema(CANDIDATE_SCHEMA).parquet(f"{version.path}/candidates"),
         )
 
+    def last_committed(self, spark: SparkSession) -> versions.Version | None:
+        """The newest committed state version (read from storage once, then remembered)."""
+        if "last" not in self._progress:
+            self._progress["last"] = versions.latest(spark, self.state_location)
+        return self._progress["last"]
+
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of relevant rows into the state (idempotent per batch id)."""
         spark = batch.sparkSession
         version = versions.batch_version_id(batch_id)
-        if versions.find(spark, self.state_location, version) is not None:
+        previous = self.last_committed(spark)
+        if previous is not None and previous.version >= version:
             return
-        previous = versions.latest_batch_before(spark, self.state_location, batch_id)
         old_reach, old_candidates = self._read_state(spark, previous)
 
         batch = batch.persist()
@@ -141,7 +150,7 @@ class StreamingManifest:
                     f"{path}/changes"
                 )
 
-            versions.write_version(spark, self.state_location, write, version=version)
+            self._progress["last"] = versions.write_version(spark, self.state_location, write, version=version)
         finally:
             batch.unpersist()
 
@@ -157,6 +166,8 @@ class StreamingManifest:
         Progress is checkpointed at ``checkpoint_location``; starting again
         with the same location resumes after the last committed batch.
         """
+        self._progress.pop("last", None)
+        self.last_committed(rows.sparkSession)
         writer = (
             self.relevant_rows(rows)
             .writeStream.foreachBatch(self.merge_batch)
