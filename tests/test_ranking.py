@@ -79,3 +79,15 @@ def test_running_max_equals_window(spark, rows):
     want = sorted((tuple(r) for r in df.withColumn("final_max", F.max("last_modified").over(w)).collect()), key=repr)
     got = sorted((tuple(r) for r in running_max_newest_first(df, ["g"]).collect()), key=repr)
     assert got == want
+
+
+def test_hot_group_spans_several_tasks(spark):
+    # Made-up skew: one group holds 90% of the rows.
+    rows = [("hot" if i % 10 else f"g{i}", i) for i in range(4000)]
+    df = spark.createDataFrame(rows, "g string, t int")
+    numbered = number_rows(df, ["g"], [F.col("t")], "n", num_partitions=8)
+    per_task = numbered.where("g = 'hot'").groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert len(per_task) >= 4
+    assert max(r["count"] for r in per_task) < 0.5 * 3600
+    hot = sorted(r["n"] for r in numbered.where("g = 'hot'").collect())
+    assert hot == list(range(1, 3601))
