@@ -120,32 +120,34 @@ def next_marker(
     the file's, in the same scope and district (NULL if none).
 
     An as-of join.  Distinct times of files and markers are merged per
-    (scope, district, day) and a running minimum of marker times, newest
+    (scope, district, hour) and a running minimum of marker times, newest
     first with files before markers at equal times, finds the next marker
-    within the same day.  For files with none that day, the earliest marker
-    of any later day comes from a per-day table, at most one row per
-    district and day.
+    within the same hour.  For files with none in that hour, the earliest
+    marker of any later hour comes from a per-hour table, at most one row per
+    district and hour.  Only distinct times are sorted, so a district whose
+    files cluster at midnight costs one row per instant, and no sort covers
+    more than one district-hour.
     """
     keys = [*scope, "district"]
     file_times = files.select(*keys, _time()).distinct().withColumn("_is_file", F.lit(1))
     marker_times = marker_rows(inventory).select(*keys, _time()).distinct().withColumn("_is_file", F.lit(0))
-    events = file_times.unionByName(marker_times).withColumn("_day", F.to_date(_time()))
+    events = file_times.unionByName(marker_times).withColumn("_bucket", F.date_trunc("hour", _time()))
     marker_time = F.when(F.col("_is_file") == 0, _time())
 
-    in_day = Window.partitionBy(*keys, "_day").orderBy(_time().desc(), F.col("_is_file").desc()).rowsBetween(
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(_time().desc(), F.col("_is_file").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    same_day = events.withColumn("_same_day_next", F.min(marker_time).over(in_day)).where(F.col("_is_file") == 1)
-
-    later_days = Window.partitionBy(*keys).orderBy(F.col("_day").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    days = (
-        events.groupBy(*keys, "_day")
-        .agg(F.min(marker_time).alias("_day_first_marker"))
-        .withColumn("_later_day_next", F.min("_day_first_marker").over(later_days))
-        .drop("_day_first_marker")
+    same_bucket = events.withColumn("_same_bucket_next", F.min(marker_time).over(in_bucket)).where(F.col("_is_file") == 1)
+
+    later_buckets = Window.partitionBy(*keys).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = (
+        events.groupBy(*keys, "_bucket")
+        .agg(F.min(marker_time).alias("_bucket_first_marker"))
+        .withColumn("_later_bucket_next", F.min("_bucket_first_marker").over(later_buckets))
+        .drop("_bucket_first_marker")
     )
-    nearest = same_day.join(days, on=[*keys, "_day"], how="inner").select(
-        *keys, _time(), F.coalesce("_same_day_next", "_later_day_next").alias("next_marker")
+    nearest = same_bucket.join(buckets, on=[*keys, "_bucket"], how="inner").select(
+        *keys, _time(), F.coalesce("_same_bucket_next", "_later_bucket_next").alias("next_marker")
     )
     return files.join(nearest, on=[*keys, "last_modified"], how="left")
 
