@@ -21,7 +21,7 @@ from tidemark.schemas import (
     INVENTORY_SCHEMA,
     MODES,
 )
-from tidemark.sources.tables import Tables, loaded_keys, scan_ledger_keys, union_ledgers
+from tidemark.sources.tables import Tables, loaded_keys, scan_by_mode, scan_ledger_keys, union_ledgers
 
 GROUP = ["mode", "district", "file_type"]
 INVENTORY_COLUMNS = [f.name for f in INVENTORY_SCHEMA.fields]
@@ -43,8 +43,6 @@ def scan_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_by_mode_job(spark: SparkSession, tables_dir: str, mode: str = "import") -> DataFrame:
     """Inventory rows of one mode; its ledgers are resolved alongside."""
-    from tidemark.sources.tables import scan_by_mode
-
     return scan_by_mode(spark, tables_dir, mode).inventory
 
 
