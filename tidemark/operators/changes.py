@@ -3,8 +3,8 @@
 Rows are compared on all six file columns with NULL equal to NULL, and each
 distinct row counts once (``EXCEPT`` semantics).  Both sides are
 de-duplicated first, which Spark does as a map-side partial aggregate, so
-even a row repeated millions of times reaches the anti join once; only then
-are they matched with a NULL-safe anti join hash-partitioned on the whole row.
+even a row repeated millions of times reaches the anti join once, and the
+anti join reuses the partitioning of that de-duplication.
 """
 
 from __future__ import annotations
@@ -22,13 +22,19 @@ def comparable(df: DataFrame) -> DataFrame:
 
 
 def distinct_except(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Distinct rows of ``left`` with no equal row (NULL equal to NULL) in ``right``."""
-    theirs = right.distinct().select(*[F.col(c).alias(f"_r_{c}") for c in left.columns])
-    same = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in left.columns]
-    cond = same[0]
-    for c in same[1:]:
-        cond = cond & c
-    return left.distinct().join(theirs, cond, "left_anti")
+    """Distinct rows of ``left`` with no equal row (NULL equal to NULL) in ``right``.
+
+    Each side becomes one struct column per row.  Struct equality treats NULL
+    fields as equal, so the join needs no NULL-handling key expressions, and
+    the hash partitioning that de-duplicates each side is the one the anti
+    join needs: every row crosses the network once.
+    """
+    cols = left.columns
+
+    def rows(df: DataFrame) -> DataFrame:
+        return df.select(F.struct(*[F.col(c) for c in cols]).alias("_row")).distinct()
+
+    return rows(left).join(rows(right.select(*cols)), on="_row", how="left_anti").select("_row.*")
 
 
 def change_set(current: DataFrame, previous: DataFrame) -> DataFrame:

@@ -46,15 +46,22 @@ def marker_reach(
     (scope, district, marker month), independent of how many rows each
     month holds.
     """
-    marker_month = month_index(_time())
-    spread = marker_rows(inventory).select(
+    # Reduce to the latest marker per month first, then offer each month's
+    # latest to the file months it can back.  Spreading the already reduced
+    # rows is cheaper than spreading every marker row before aggregating.
+    per_month = (
+        marker_rows(inventory)
+        .groupBy(*scope, "district", month_index(_time()).alias("marker_month"))
+        .agg(F.max(_time()).alias("latest_marker"))
+    )
+    spread = per_month.select(
         *scope,
         "district",
-        F.explode(F.sequence(marker_month - F.lit(max_months), marker_month)).alias("file_month"),
-        _time().alias("latest_marker"),
+        F.explode(F.sequence(F.col("marker_month") - F.lit(max_months), F.col("marker_month"))).alias(
+            "file_month"
+        ),
+        "latest_marker",
     )
-    # One aggregate: each map task reduces its markers to one row per
-    # (scope, district, file month) before the shuffle.
     return spread.groupBy(*scope, "district", "file_month").agg(F.max("latest_marker").alias("backed_until"))
 
 
