@@ -17,28 +17,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _key_match(df_mode: str, ledger_alias: str) -> list:
-    return [
-        F.col(df_mode) == F.col(f"{ledger_alias}_mode"),
-        F.col("key").eqNullSafe(F.col(f"{ledger_alias}_key")),
-    ]
+def _key(mode_col: str) -> F.Column:
+    """The ledger match key: struct equality treats a NULL key as equal to a NULL key."""
+    return F.struct(F.col(mode_col).alias("mode"), F.col("key").alias("key"))
 
 
-def _renamed(keys: DataFrame, alias: str) -> DataFrame:
-    return keys.select(F.col("mode").alias(f"{alias}_mode"), F.col("key").alias(f"{alias}_key"))
+def _distinct_keys(loaded: DataFrame) -> DataFrame:
+    # De-duplicating on the struct itself leaves the keys partitioned the way
+    # the join needs them, so they are shuffled once.
+    return loaded.select(_key("mode").alias("_lk")).distinct()
 
 
 def ledger_anti_join(df: DataFrame, loaded: DataFrame, mode_col: str = "mode") -> DataFrame:
     """Rows of ``df`` whose ``key`` is not among ``loaded`` keys of the same mode.
 
-    ``loaded`` has columns ``mode`` and ``key`` (see ``sources.loaded_keys``).
+    ``loaded`` has columns ``mode`` and ``key`` (for example
+    ``sources.loaded_keys``); repeated keys are fine.
     """
-    return df.join(_renamed(loaded, "_l"), on=_key_match(mode_col, "_l"), how="left_anti")
+    return df.withColumn("_lk", _key(mode_col)).join(_distinct_keys(loaded), on="_lk", how="left_anti").drop("_lk")
 
 
 def ledger_semi_join(df: DataFrame, loaded: DataFrame, mode_col: str = "mode") -> DataFrame:
     """Rows of ``df`` whose ``key`` is among ``loaded`` keys of the same mode."""
-    return df.join(_renamed(loaded, "_l"), on=_key_match(mode_col, "_l"), how="left_semi")
+    return df.withColumn("_lk", _key(mode_col)).join(_distinct_keys(loaded), on="_lk", how="left_semi").drop("_lk")
 
 
 def loaded_among(rows: DataFrame, students: DataFrame, grades: DataFrame, mode_col: str = "mode") -> DataFrame:

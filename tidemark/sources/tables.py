@@ -90,12 +90,12 @@ def union_ledgers(students: DataFrame, grades: DataFrame) -> DataFrame:
 
 
 def loaded_keys(students: DataFrame, grades: DataFrame) -> DataFrame:
-    """Distinct ``(mode, key)`` already loaded, from either ledger.
+    """``(mode, key)`` already loaded, from either ledger, repeats kept.
 
-    A file's key repeats once per loaded record, so de-duplicating first
-    (a map-side partial aggregate) shrinks the ledger before any join.
+    A file's key repeats once per loaded record; the ledger joins
+    de-duplicate these map-side before they shuffle.
     """
-    return scan_ledger_keys(students).unionByName(scan_ledger_keys(grades)).distinct()
+    return scan_ledger_keys(students).unionByName(scan_ledger_keys(grades))
 
 
 @dataclass(frozen=True)

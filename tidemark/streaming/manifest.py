@@ -204,17 +204,22 @@ class StreamingManifest:
             return spark.createDataFrame([], CHANGES_OUTPUT_SCHEMA)
         paths = [f"{r['path']}/changes" for r in commits.select("path").distinct().collect()]
         changed = spark.read.schema(CHANGE_SCHEMA).parquet(*paths)
-        keys = loaded_keys(students, grades).select(F.col("mode").alias("_l_mode"), F.col("key").alias("_l_key"))
-        matched = (F.col("mode") == F.col("_l_mode")) & F.col("key").eqNullSafe(F.col("_l_key"))
-        return changed.join(keys, matched, "left").select(
-            "batch_id",
-            F.when(F.col("_l_mode").isNotNull(), F.lit("cleared")).otherwise(F.lit("set")).alias("change"),
-            F.col("mode").alias("bucket_type"),
-            "district",
-            "file_name",
-            "file_type",
-            "last_modified",
-            "key",
+        loaded = loaded_keys(students, grades)
+
+        def labelled(rows: DataFrame, change: str) -> DataFrame:
+            return rows.select(
+                "batch_id",
+                F.lit(change).alias("change"),
+                F.col("mode").alias("bucket_type"),
+                "district",
+                "file_name",
+                "file_type",
+                "last_modified",
+                "key",
+            )
+
+        return labelled(ledger.ledger_anti_join(changed, loaded), "set").unionByName(
+            labelled(ledger.ledger_semi_join(changed, loaded), "cleared")
         )
 
 
