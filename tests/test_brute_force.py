@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from tests.conftest import duck_rows, tables_dir
-from tidemark.plans import reference_sql, reports
+from tidemark.plans import plain_sql, reports
 
 FOLDERS = ("sf0.01", "odd")
 
@@ -82,7 +82,7 @@ def expected_messages(manifest: pd.DataFrame) -> list[tuple]:
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_batch_messages_brute_force(spark, data_root, folder):
     tables = tables_dir(data_root, folder)
-    manifest = duck_rows(tables, reference_sql.IMPORT_MANIFEST)
+    manifest = duck_rows(tables, plain_sql.IMPORT_MANIFEST)
     got = [tuple(r) for r in reports.batch_messages_job(spark, tables).collect()]
     assert got == expected_messages(manifest)
 
@@ -90,6 +90,6 @@ def test_batch_messages_brute_force(spark, data_root, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_incremental_batches_brute_force(spark, data_root, folder):
     tables = tables_dir(data_root, folder)
-    manifest = duck_rows(tables, reference_sql.INCREMENTAL_MANIFEST)
+    manifest = duck_rows(tables, plain_sql.INCREMENTAL_MANIFEST)
     got = [tuple(r) for r in reports.incremental_batches_job(spark, tables).collect()]
     assert got == expected_messages(manifest)
