@@ -1,0 +1 @@
+"""Structured Streaming jobs: the streaming full manifest and the snapshot change feed."""

@@ -27,14 +27,16 @@ ARCHIVE = "archive"
 
 
 def change_feed(rows: DataFrame, previous: DataFrame) -> DataFrame:
-    """Streaming change set of archive ``rows`` against the static ``previous`` snapshot."""
-    current = comparable(rows.where(F.col("mode") == ARCHIVE))
-    known = comparable(previous).distinct().select(*[F.col(c).alias(f"_p_{c}") for c in FILE_COLUMNS])
-    same_row = [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in FILE_COLUMNS]
-    cond = same_row[0]
-    for c in same_row[1:]:
-        cond = cond & c
-    return current.join(known, cond, "left_anti").dropDuplicates(list(FILE_COLUMNS))
+    """Streaming change set of archive ``rows`` against the static ``previous`` snapshot.
+
+    Rows are compared as one struct column, whose equality treats NULL fields
+    as equal, both in the anti join and in the cross-batch de-duplication.
+    """
+    row = F.struct(*[F.col(c) for c in FILE_COLUMNS]).alias("_row")
+    current = comparable(rows.where(F.col("mode") == ARCHIVE)).select(row)
+    known = comparable(previous).select(row).distinct()
+    changed = current.join(known, on="_row", how="left_anti").dropDuplicates(["_row"])
+    return changed.select("_row.*")
 
 
 def start_change_feed(
