@@ -39,6 +39,7 @@ REPORTS = {
     "cross_mode_copies": reports.cross_mode_copies_job,
     "case_variant_types": reports.case_variant_types_job,
     "late_listings": reports.late_listings_job,
+    "marker_lag_by_district": reports.marker_lag_by_district_job,
     "district_pair_counts": reports.district_pair_counts_job,
     "approx_distinct_files": reports.approx_distinct_files_job,
     "approx_size_quantiles": reports.approx_size_quantiles_job,

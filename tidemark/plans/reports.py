@@ -354,3 +354,26 @@ def late_listings(inventory: DataFrame, min_days: int = 1) -> DataFrame:
 def late_listings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows listed more than a day after modification: how late a streaming run must accept rows."""
     return late_listings(Tables(spark, tables_dir).inventory())
+
+
+def marker_lag_by_district(files_with_next: DataFrame, max_months: int = 6) -> DataFrame:
+    """Per mode and district: how far data files are from their next marker.
+
+    ``files_with_next`` is the output of ``markers.months_to_next_marker``.
+    Counts files whose next marker is within ``max_months`` month
+    boundaries, beyond it, or missing, and the largest lag seen.
+    """
+    months = F.col("months")
+    return files_with_next.groupBy("mode", "district").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_files"),
+        F.count_if(months <= max_months).cast("bigint").alias("n_within_limit"),
+        F.count_if(months > max_months).cast("bigint").alias("n_beyond_limit"),
+        F.count_if(months.isNull()).cast("bigint").alias("n_no_marker"),
+        F.max(months).alias("max_months"),
+    )
+
+
+def marker_lag_by_district_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which districts drift past the six-month marker limit, and by how much."""
+    inv = Tables(spark, tables_dir).inventory()
+    return marker_lag_by_district(markers.months_to_next_marker(_data_rows(inv), inv))
