@@ -98,3 +98,14 @@ def test_empty_manifest_status(spark):
     one = spark.createDataFrame(AWKWARD[:1], MANIFEST_SCHEMA)
     got = {r["bucket_type"]: (r["n_files"], r["message"]) for r in run_status(one).collect()}
     assert got["import"] == (1, None)
+
+
+def test_read_checked_rejects_a_table_missing_a_column(spark, data_root):
+    from tidemark.sources.tables import read_checked
+
+    good = f"{tables_dir(data_root, 'sf0.001')}/file_inventory.parquet"
+    read_checked(spark, good, INVENTORY_SCHEMA, "file_inventory")
+    bad = fresh(spark, "bad_table")
+    spark.read.parquet(good).drop("size").write.parquet(bad)
+    with pytest.raises(SchemaMismatch, match="'size'"):
+        read_checked(spark, bad, INVENTORY_SCHEMA, "file_inventory")
