@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.rows import distinct_rows
 from tidemark.schemas import INVENTORY_SCHEMA, KNOWN_FILE_TYPES, MODES
 from tidemark.sources.tables import GRADE_LEDGER, STUDENT_LEDGER
 
@@ -20,11 +21,12 @@ INVENTORY_COLUMNS = [f.name for f in INVENTORY_SCHEMA.fields]
 
 def duplicate_listings(inventory: DataFrame) -> DataFrame:
     """Rows listed at least twice, identical in all columns (NULL equals NULL), with ``n_copies``."""
+    row = F.struct(*[F.col(c) for c in INVENTORY_COLUMNS]).alias("_row")
     return (
-        inventory.groupBy(*INVENTORY_COLUMNS)
+        inventory.groupBy(row)
         .agg(F.count(F.lit(1)).alias("n_copies"))
         .where(F.col("n_copies") >= 2)
-        .select(*INVENTORY_COLUMNS, "n_copies")
+        .select(*[F.col("_row")[c].alias(c) for c in INVENTORY_COLUMNS], "n_copies")
     )
 
 
@@ -137,7 +139,7 @@ def latest_modified_per_group(data_rows: DataFrame) -> DataFrame:
 def tied_newest(candidates: DataFrame) -> DataFrame:
     """Groups where two or more distinct candidate rows share the newest time."""
     per_time = (
-        candidates.distinct()
+        distinct_rows(candidates)
         .groupBy("mode", "district", "file_type", "last_modified")
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.filters import filter_file_types
+from tidemark.operators.rows import distinct_rows
 from tidemark.schemas import COURSE_GRADE, FILE_COLUMNS, KNOWN_FILE_TYPES, MARKER, STUDENT
 
 
@@ -91,4 +92,4 @@ def change_marker_join(changes: DataFrame) -> DataFrame:
     homeless = students.where(F.col("district").isNull()).select(
         *FILE_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("legacy_date")
     )
-    return student_pairs.unionByName(grade_pairs).unionByName(homeless).distinct()
+    return distinct_rows(student_pairs.unionByName(grade_pairs).unionByName(homeless))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import month_boundary_diff, month_index
+from tidemark.operators.rows import distinct_rows
 from tidemark.schemas import MARKER, MAX_MARKER_MONTHS
 
 
@@ -110,7 +111,7 @@ def marker_interval_join(
         .drop("_marker_month")
     )
     return (
-        files.distinct()
+        distinct_rows(files)
         .withColumn("_file_month", month_index(_time()))
         .join(markers, on=[*scope, "district", "_file_month"], how="inner")
         .where(F.col("legacy_date") > _time())
@@ -174,7 +175,7 @@ def unbacked_files(
     keys = [*scope, "district"]
     reach = marker_reach(inventory, scope, max_months).withColumnRenamed("file_month", "_file_month")
     last_marker = marker_rows(inventory).groupBy(*keys).agg(F.max(_time()).alias("_last_marker"))
-    distinct_files = files.distinct()
+    distinct_files = distinct_rows(files)
     return (
         distinct_files.withColumn("_file_month", month_index(_time()))
         .join(reach, on=[*keys, "_file_month"], how="left")
@@ -190,5 +191,5 @@ def unbacked_files(
 
 def months_to_next_marker(files: DataFrame, inventory: DataFrame, scope: Sequence[str] = ("mode",)) -> DataFrame:
     """Distinct ``files`` with ``next_marker`` and ``months``, the month boundaries to it."""
-    with_next = next_marker(files.distinct(), inventory, scope)
+    with_next = next_marker(distinct_rows(files), inventory, scope)
     return with_next.withColumn("months", month_boundary_diff(_time(), F.col("next_marker")).cast("int"))

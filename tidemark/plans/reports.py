@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.flags import increment
 from tidemark.operators import audits, batching, changes, filters, ledger, markers, ordering, ranking, topn
+from tidemark.operators.rows import distinct_rows
 from tidemark.plans import full_manifest as fm
 from tidemark.plans import incremental as inc
 from tidemark.schemas import (
@@ -30,7 +31,12 @@ MODE_FILE_COLUMNS = ["mode", *FILE_COLUMNS]
 
 def _data_rows(inventory: DataFrame) -> DataFrame:
     """Distinct student and course-grade rows with a district and a time."""
-    return filters.data_files(inventory).select(*MODE_FILE_COLUMNS).distinct()
+    return distinct_rows(_all_data_rows(inventory))
+
+
+def _all_data_rows(inventory: DataFrame) -> DataFrame:
+    """Student and course-grade rows with a district and a time, repeats kept."""
+    return filters.data_files(inventory).select(*MODE_FILE_COLUMNS)
 
 
 # Scans and simple row operators ---------------------------------------------
@@ -103,7 +109,7 @@ def eligible_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def months_to_next_marker_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct data files with their next later marker and the month boundaries to it."""
     inv = Tables(spark, tables_dir).inventory()
-    return markers.months_to_next_marker(_data_rows(inv), inv).select(
+    return markers.months_to_next_marker(_all_data_rows(inv), inv).select(
         "mode", "district", "file_type", "file_name", "last_modified", "key", "size", "next_marker", "months"
     )
 
@@ -111,7 +117,7 @@ def months_to_next_marker_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def unbacked_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct data files no marker backs, with the reason."""
     inv = Tables(spark, tables_dir).inventory()
-    return markers.unbacked_files(_data_rows(inv), inv).select(
+    return markers.unbacked_files(_all_data_rows(inv), inv).select(
         "mode", "district", "file_type", "file_name", "last_modified", "key", "size", "reason"
     )
 
@@ -136,11 +142,8 @@ def latest_modified_per_group_job(spark: SparkSession, tables_dir: str) -> DataF
 def recency_rank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct data-file rows numbered newest first within (mode, district, type)."""
     inv = Tables(spark, tables_dir).inventory()
-    rows = (
-        filters.filter_file_types(inv, DATA_FILE_TYPES)
-        .where(F.col("district").isNotNull())
-        .select(*MODE_FILE_COLUMNS)
-        .distinct()
+    rows = distinct_rows(
+        filters.filter_file_types(inv, DATA_FILE_TYPES).where(F.col("district").isNotNull()).select(*MODE_FILE_COLUMNS)
     )
     ranked = ranking.number_rows(rows, GROUP, ordering.newest_first(exclude=GROUP), "pos")
     return ranked.select(
@@ -158,7 +161,7 @@ def arrival_rank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wip_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups whose newest backed time is shared by several distinct files."""
     inv = Tables(spark, tables_dir).inventory()
-    return audits.tied_newest(markers.backed_files(_data_rows(inv), inv))
+    return audits.tied_newest(markers.backed_files(_all_data_rows(inv), inv))
 
 
 # Manifest reports -------------------------------------------------------------
@@ -376,4 +379,4 @@ def marker_lag_by_district(files_with_next: DataFrame, max_months: int = 6) -> D
 def marker_lag_by_district_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which districts drift past the six-month marker limit, and by how much."""
     inv = Tables(spark, tables_dir).inventory()
-    return marker_lag_by_district(markers.months_to_next_marker(_data_rows(inv), inv))
+    return marker_lag_by_district(markers.months_to_next_marker(_all_data_rows(inv), inv))

@@ -42,6 +42,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.dates import month_index
 from tidemark.operators import filters, ledger, markers
 from tidemark.operators.ordering import newest_first_struct
+from tidemark.operators.rows import distinct_rows
 from tidemark.schemas import (
     DATA_FILE_TYPES,
     EXCLUDED_DISTRICTS,
@@ -124,7 +125,7 @@ class StreamingManifest:
                 .agg(F.max("backed_until").alias("backed_until"))
             )
             arrived = batch.where(F.col("file_type").isin(list(DATA_FILE_TYPES))).select(*CANDIDATE_COLUMNS)
-            pool = old_candidates.select(*CANDIDATE_COLUMNS).unionByName(arrived).distinct()
+            pool = distinct_rows(old_candidates.select(*CANDIDATE_COLUMNS).unionByName(arrived))
             rated = (
                 pool.withColumn("_file_month", month_index(F.col("last_modified")))
                 .join(reach.withColumnRenamed("file_month", "_file_month"), ["mode", "district", "_file_month"], "left")
