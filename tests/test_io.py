@@ -109,3 +109,34 @@ def test_read_checked_rejects_a_table_missing_a_column(spark, data_root):
     spark.read.parquet(good).drop("size").write.parquet(bad)
     with pytest.raises(SchemaMismatch, match="'size'"):
         read_checked(spark, bad, INVENTORY_SCHEMA, "file_inventory")
+
+
+def write_tables(spark, folder, inventory_rows):
+    """Write the four input tables (made up for the test) under ``folder``."""
+    from tidemark.schemas import LEDGER_SCHEMA, SNAPSHOT_SCHEMA
+
+    spark.createDataFrame(inventory_rows, INVENTORY_SCHEMA).write.parquet(f"{folder}/file_inventory.parquet")
+    spark.createDataFrame([], SNAPSHOT_SCHEMA).write.parquet(f"{folder}/file_inventory_prior.parquet")
+    for table in ("loaded_students", "loaded_grades"):
+        spark.createDataFrame([], LEDGER_SCHEMA).write.parquet(f"{folder}/{table}.parquet")
+
+
+def test_status_is_emitted_only_for_an_empty_manifest(spark):
+    listed = dt.datetime(2024, 9, 1)
+    # A student file with no completion marker: nothing to load.
+    unbacked = [("D", "student", "s.csv", dt.datetime(2024, 3, 1), "k/s", 5, "import", listed)]
+    backed = unbacked + [("D", "legacy_transcript", "m.txt", dt.datetime(2024, 3, 2), "k/m", 1, "import", listed)]
+    empty_tables, full_tables = fresh(spark, "empty_tables"), fresh(spark, "full_tables")
+    write_tables(spark, empty_tables, unbacked)
+    write_tables(spark, full_tables, backed)
+    location = fresh(spark, "status")
+    signals = []
+
+    run = publish.run_and_publish(spark, empty_tables, "import", location, on_empty=signals.append)
+    assert (run.n_files, run.status, signals) == (0, '"end process"', ['"end process"'])
+    assert publish.read_published_manifest(spark, location).count() == 0
+
+    run = publish.run_and_publish(spark, full_tables, "import", location, on_empty=signals.append)
+    assert (run.n_files, run.status, len(signals)) == (1, None, 1)
+    assert [r["key"] for r in publish.read_published_manifest(spark, location).collect()] == ["k/s"]
+    assert [r["message"] for r in publish.read_status(spark, location).collect()] == ['"end process"']
