@@ -92,3 +92,13 @@ def test_change_feed_reports_each_change_once(spark, run_dir):
     start_change_feed(inventory_stream(spark, folder, 1), previous, f"{run_dir}/out", f"{run_dir}/ckpt").awaitTermination()
     got = sorted(read_change_feed(spark, f"{run_dir}/out").collect())
     assert got == sorted(change_set(everything, previous).collect())
+
+
+def test_streaming_state_drops_superseded_files(spark, run_dir):
+    stage(spark, f"{run_dir}/in")
+    job = StreamingManifest(f"{run_dir}/state")
+    job.start(inventory_stream(spark, f"{run_dir}/in", 1), f"{run_dir}/ckpt").awaitTermination()
+    kept = {(r["key"], r["is_winner"]) for r in job.candidates(spark).collect()}
+    # a1 is backed but older than the backed a5, so it can never win again and is gone;
+    # a4 is newer than a5 but not backed yet, so it waits for a later marker.
+    assert kept == {("a5", True), ("a4", False), ("a2", True), ("b1", True)}

@@ -182,11 +182,14 @@ class StreamingManifest:
 
     # Results -------------------------------------------------------------------
 
+    def candidates(self, spark: SparkSession) -> DataFrame:
+        """The kept files as of the last committed batch: winners, and newer files still waiting for a marker."""
+        _, candidates = self._read_state(spark, versions.latest(spark, self.state_location))
+        return candidates
+
     def winners(self, spark: SparkSession) -> DataFrame:
         """Current winner per (mode, district, type), before any ledger."""
-        current = versions.latest(spark, self.state_location)
-        _, candidates = self._read_state(spark, current)
-        return candidates.where("is_winner").select(*CANDIDATE_COLUMNS)
+        return self.candidates(spark).where("is_winner").select(*CANDIDATE_COLUMNS)
 
     def manifest(self, spark: SparkSession, students: DataFrame, grades: DataFrame) -> DataFrame:
         """The manifest as of the last committed batch: winners not yet loaded."""
