@@ -11,8 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tidemark.sources import versions
@@ -48,15 +47,13 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[Column | str] = ()) -
     Rows are sorted by ``order_by``.  The single output file is made by a
     one-partition shuffle, so the stages before it keep their parallelism;
     use it for bounded results such as a manifest.  Returns the row count,
-    observed during the write rather than by a second pass.
+    read back from the written file, which also proves that it parses.
     """
-    observed = Observation("csv_rows")
     single = df.repartition(1)
     if order_by:
         single = single.sortWithinPartitions(*order_by)
-    single = single.observe(observed, F.count(F.lit(1)).alias("n_rows"))
     single.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
-    return int(observed.get.get("n_rows", 0))
+    return read_csv(df.sparkSession, path, df.schema).count()
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
