@@ -91,3 +91,15 @@ def test_hot_group_spans_several_tasks(spark):
     assert max(r["count"] for r in per_task) < 0.5 * 3600
     hot = sorted(r["n"] for r in numbered.where("g = 'hot'").collect())
     assert hot == list(range(1, 3601))
+
+
+def test_no_row_is_lost_when_columns_lie_outside_the_order(spark):
+    # Large enough that a key range is cut from a sample and not from all rows.
+    df = spark.range(40_000).select(
+        (F.col("id") % 3).alias("g"), F.xxhash64("id").alias("o"), F.concat(F.lit("row "), F.col("id")).alias("note")
+    )
+    rows = number_rows(df, ["g"], [F.col("o")], "n", start=0, num_partitions=8).toPandas()
+    assert len(rows) == 40_000 and rows["note"].nunique() == 40_000
+    for _, part in rows.groupby("g"):
+        assert sorted(part["n"]) == list(range(len(part)))
+        assert part.sort_values("o")["n"].is_monotonic_increasing
