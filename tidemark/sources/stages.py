@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.session import work_area
 
@@ -20,3 +21,15 @@ def write_once(df: DataFrame, name: str = "stage") -> DataFrame:
     path = work_area(spark, "stages", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def keep_matching(df: DataFrame, keys: DataFrame, most_sent: int = 1_000_000) -> DataFrame:
+    """``df`` without the rows that a later join with ``keys`` would drop, if that is cheap to find out.
+
+    ``keys`` is a written table that has only columns to join on.  Up to
+    ``most_sent`` rows of it go to every task, which spares wide rows a
+    shuffle; with more, ``df`` is returned as it is.
+    """
+    if keys.count() > most_sent:
+        return df
+    return df.join(F.broadcast(keys), keys.columns, "left_semi")
