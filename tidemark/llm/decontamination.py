@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.sources.stages import write_once
+from tidemark.sources.stages import keep_matching, write_once
 
 WHITE_SPACE = "[ \\t-\\r]+"
 _BITS = 64
@@ -91,16 +91,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, n: int = 5, similarity: float
     columns are ignored.  Words compare in lower case.  An item of fewer than
     ``n`` words counts as one n-gram and is found only as a whole text.  Empty
     and NULL texts never match.  Rows that repeat a ``doc_id`` are searched
-    together and reported once, likewise rows that repeat an ``item_id``; a
-    NULL id is reported as such.  Ties go to the earliest window.
+    together and reported once, likewise rows that repeat an ``item_id``; rows
+    with a NULL id are left out.  Ties go to the earliest window.
     """
-    known = items.select("item_id", word_list(F.col("text")).alias("words")).where(F.size("words") > 0)
+    known = items.select("item_id", word_list(F.col("text")).alias("words")).where((F.size("words") > 0) & F.col("item_id").isNotNull())
     known = known.select("item_id", F.size("words").alias("length"), _grams(F.col("words"), n).alias("item_grams"))
     known = write_once(known.withColumn("item_print", _simhash(F.col("item_grams"))), "items")
     places = known.select("item_id", "length", F.posexplode("item_grams").alias("item_at", "gram"))
     if places.count() <= _MOST_SENT:
         places = F.broadcast(places)
-    texts = docs.select("doc_id", word_list(F.col("text")).alias("words")).select("doc_id", _grams(F.col("words"), n).alias("grams"))
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", word_list(F.col("text")).alias("words")).select("doc_id", _grams(F.col("words"), n).alias("grams"))
     # Each document n-gram against the items' n-grams; only hits go on, with the place where the item would start.
     hits = (
         texts.select("doc_id", F.posexplode("grams").alias("at", "gram"))
@@ -109,10 +109,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, n: int = 5, similarity: float
         .distinct()
     )
     hits = write_once(hits, "hits")
+    texts = keep_matching(texts, hits.select("doc_id").distinct())
     placed = hits.groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "length", "hit")).alias("windows"))
     windows = (
-        texts.withColumn("key", F.struct("doc_id"))
-        .join(placed.select(F.struct("doc_id").alias("key"), "windows"), "key")
+        texts.join(placed, "doc_id")
         .select("doc_id", "grams", F.explode("windows").alias("w"))
         .select(
             "doc_id",

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.graph import connected_components
 from tidemark.llm.words import Words, mix, words_of
-from tidemark.sources.stages import write_once
+from tidemark.sources.stages import keep_matching, write_once
 
 # Sets of up to this many n-grams are compared on all of them, larger ones on a
 # fixed part of the hash space; sizes near the limit take part in both ways.
@@ -243,7 +243,8 @@ def near_duplicate_groups(docs: DataFrame, k: int = 4, percent: int = 85) -> Dat
     chosen = write_once(first.join(near.withColumnRenamed("node", "set_key"), "set_key"), "chosen")
     bins = int((chosen.agg(F.sum("n")).first()[0] or 0) // _REGION_GRAMS) + 1
     links = (
-        docs.join(chosen.drop("n"), "doc_id")
+        keep_matching(docs, chosen.select("doc_id"))
+        .join(chosen.drop("n"), "doc_id")
         .withColumn("bin", F.pmod(F.xxhash64("component"), F.lit(bins)))
         .groupBy("bin")
         .applyInArrow(_region_links(k, percent), "u long, v long")

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.words import Words, words_of
-from tidemark.sources.stages import write_once
+from tidemark.sources.stages import keep_matching, write_once
 
 _GRAM = 16
 _LONGEST_RUN = 64
@@ -191,7 +191,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50) -> tuple[DataFram
     found = write_once(found, "segments")
     shared = found.groupBy("run").agg(F.min("doc_order").alias("a"), F.max("doc_order").alias("b")).where("a < b").select("run")
     spots = found.join(shared, "run").groupBy("row_key").agg(F.collect_set(F.struct("run", "at", "n")).alias("spots"))
-    single = docs.where("text IS NOT NULL").join(spots, "row_key").dropDuplicates(["row_key"])
+    spots = write_once(spots, "spots")
+    single = keep_matching(docs.where("text IS NOT NULL"), spots.select("row_key")).join(spots, "row_key").dropDuplicates(["row_key"])
     texts = write_once(single, "texts")
     cut = texts.mapInArrow(_cut_segments(width), "run long, doc_order long, row_key long, at int, words binary")
     cut = write_once(cut.withColumn("segment", F.xxhash64("run", "words")), "cut")
