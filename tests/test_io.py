@@ -12,7 +12,7 @@ from tests.conftest import tables_dir
 from tidemark.plans import publish
 from tidemark.schemas import INVENTORY_SCHEMA, MANIFEST_SCHEMA
 from tidemark.session import work_area
-from tidemark.sources import csv, snapshot, versions
+from tidemark.sources import snapshot
 from tidemark.sources.tables import SchemaMismatch, check_schema, scan_by_mode
 
 
@@ -29,7 +29,6 @@ def test_run_and_publish_lower_cases_and_checks_mode(spark, data_root):
     location = fresh(spark, "run")
     with pytest.raises(ValueError):
         publish.run_and_publish(spark, tables_dir(data_root, "sf0.001"), "imports", location)
-    assert versions.latest(spark, location) is None
     run = publish.run_and_publish(spark, tables_dir(data_root, "sf0.001"), "IMPORT", location)
     assert run.mode == "import" and run.n_files == publish.read_published_manifest(spark, location).count()
 
@@ -62,6 +61,18 @@ def test_csv_round_trip(spark):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_csv_text_is_quoted_and_sorted(spark):
+    # Made-up names; the rows come in reverse order.
+    df = spark.createDataFrame(AWKWARD[:2][::-1], MANIFEST_SCHEMA)
+    path = fresh(spark, "csv_text")
+    publish.write_manifest_csv(df, path)
+    assert [r[0] for r in spark.read.text(path).collect()] == [
+        "district,file_name,file_type,last_modified,key,bucket_type",
+        '" edge ","  spaced  .csv",student,2024-03-01 00:00:00.000000,k/2,import',
+        'd1,"grades, ""final"" v2.csv",course_grade,2024-03-01 04:05:06.789012,k/1,import',
+    ]
+
+
 def test_empty_csv_has_header(spark):
     path = fresh(spark, "empty_csv")
     assert publish.write_manifest_csv(spark.createDataFrame([], MANIFEST_SCHEMA), path) == 0
@@ -76,8 +87,15 @@ def test_publish_replaces_and_ignores_unfinished_attempts(spark):
     second = spark.createDataFrame(AWKWARD[1:3], MANIFEST_SCHEMA)
     publish.publish_manifest(first, location)
     publish.publish_manifest(second, location)
-    # An attempt that wrote its data but never committed stays invisible.
-    csv.write_csv(first, versions.attempt_path(location, versions.new_version_id()))
+    plain = spark.read.option("header", True).option("multiLine", True).csv(location)
+    assert {r["key"] for r in plain.collect()} == {"k/2", "k/3"}
+
+    # A run that stops after writing leaves the published file whole.
+    def stop(staged):
+        raise InterruptedError(staged)
+
+    with pytest.raises(InterruptedError):
+        publish.publish_manifest(first, location, on_written=stop)
     assert sorted(publish.read_published_manifest(spark, location).collect()) == sorted(second.collect())
 
 
@@ -111,6 +129,36 @@ def test_read_checked_rejects_a_table_missing_a_column(spark, data_root):
         read_checked(spark, bad, INVENTORY_SCHEMA, "file_inventory")
 
 
+def test_a_table_rewritten_under_the_same_name_is_checked_again(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    from tidemark.sources.tables import read_checked
+
+    row = ("D", "student", "s.csv", dt.datetime(2024, 3, 1), "k", 5, "import", dt.datetime(2024, 3, 2))
+    file = str(tmp_path / "table.parquet")
+    table = spark.createDataFrame([row], INVENTORY_SCHEMA).toArrow()
+    pq.write_table(table, file)
+    assert read_checked(spark, file, INVENTORY_SCHEMA, "file_inventory").count() == 1
+    pq.write_table(table.drop_columns(["size"]), file)
+    with pytest.raises(SchemaMismatch, match="'size'"):
+        read_checked(spark, file, INVENTORY_SCHEMA, "file_inventory")
+
+
+def test_an_empty_inventory_validates_to_no_rows(spark):
+    folder = fresh(spark, "no_rows")
+    write_tables(spark, folder, [])
+    assert publish.validate_inventory_job(spark, folder).count() == 0
+
+
+def test_late_listing_counts_elapsed_time(spark):
+    from tidemark.plans.reports import late_listings
+
+    changed = dt.datetime(2024, 3, 1, 0, 30)
+    rows = [("D", "student", "s.csv", changed, str(h), 5, "import", changed + dt.timedelta(hours=h)) for h in (24, 47, 49)]
+    got = late_listings(spark.createDataFrame(rows, INVENTORY_SCHEMA)).collect()
+    assert {r["key"]: r["lag_days"] for r in got} == {"47": 1, "49": 2}
+
+
 def write_tables(spark, folder, inventory_rows):
     """Write the four input tables (made up for the test) under ``folder``."""
     from tidemark.schemas import LEDGER_SCHEMA, SNAPSHOT_SCHEMA

@@ -72,7 +72,7 @@ def change_marker_join(changes: DataFrame) -> DataFrame:
     time (NULL times included); a course-grade row only with strictly later
     markers; a student row with a NULL district appears once with a NULL
     ``legacy_date``.  Distinct marker times are taken first, so repeated
-    markers do not multiply the pairs.
+    markers do not multiply the pairs; ``changes`` has no repeated rows.
     """
     markers = (
         changes.where((F.col("file_type") == MARKER) & F.col("district").isNotNull())
@@ -92,4 +92,4 @@ def change_marker_join(changes: DataFrame) -> DataFrame:
     homeless = students.where(F.col("district").isNull()).select(
         *FILE_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("legacy_date")
     )
-    return distinct_rows(student_pairs.unionByName(grade_pairs).unionByName(homeless))
+    return student_pairs.unionByName(grade_pairs).unionByName(homeless)

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.sources.stages import write_once
+
 
 def _key(mode_col: str) -> F.Column:
     """The ledger match key: struct equality treats a NULL key as equal to a NULL key."""
@@ -50,10 +52,16 @@ def loaded_among(rows: DataFrame, students: DataFrame, grades: DataFrame, mode_c
 
 
 def drop_loaded(rows: DataFrame, students: DataFrame, grades: DataFrame, mode_col: str = "mode") -> DataFrame:
-    """Rows of a small result (such as manifest winners) whose key neither ledger of their mode holds."""
+    """Rows of a small result (such as manifest winners) whose key neither ledger of their mode holds.
+
+    The rows are written first: with their size known, the planner can send
+    them to the ledgers instead of shuffling the ledgers.
+    """
+    rows = write_once(rows, "winners")
     return ledger_anti_join(rows, loaded_among(rows, students, grades, mode_col), mode_col)
 
 
 def keep_loaded(rows: DataFrame, students: DataFrame, grades: DataFrame, mode_col: str = "mode") -> DataFrame:
-    """Rows of a small result whose key a ledger of their mode already holds."""
+    """Rows of a small result whose key a ledger of their mode already holds; see ``drop_loaded``."""
+    rows = write_once(rows, "winners")
     return ledger_semi_join(rows, loaded_among(rows, students, grades, mode_col), mode_col)

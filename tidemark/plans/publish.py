@@ -3,9 +3,9 @@
 ``run_and_publish`` is the scheduled job: it lower-cases and checks the mode,
 computes that mode's manifest, publishes it as one CSV with a header (also
 when empty) at one location shared by all modes, and emits the end-of-process
-status when there is nothing to load.  Publishing goes through commit records
-(``sources.versions``), so a stopped run leaves nothing a reader can see and
-a restarted run simply publishes again.
+status when there is nothing to load.  The new file replaces the published one in a
+single rename, so a stopped run leaves the earlier file whole and a restarted
+run simply publishes again.
 
 Every ``*_job(spark, tables_dir)`` writes under the session's shared work
 area (``session.work_area``) and returns what a reader of the written data
@@ -43,7 +43,7 @@ MANIFEST_CSV_SCHEMA = T.StructType([MANIFEST_SCHEMA[c] for c in MANIFEST_CSV_COL
 
 def manifest_order() -> list:
     """Published row order: district, then file type, NULL last."""
-    return [F.col("district").asc_nulls_last(), F.col("file_type").asc_nulls_last()]
+    return [F.col("district"), F.col("file_type")]
 
 
 # Default locations inside the shared work area.
@@ -65,9 +65,11 @@ def read_manifest_csv(spark: SparkSession, path: str) -> DataFrame:
     return csv.read_csv(spark, path, MANIFEST_CSV_SCHEMA).select(*MANIFEST_COLUMNS)
 
 
-def publish_manifest(manifest: DataFrame, location: str) -> versions.Version:
+def publish_manifest(
+    manifest: DataFrame, location: str, on_written: Callable[[str], None] | None = None
+) -> versions.Version:
     """Make ``manifest`` the CSV published at ``location``, replacing the previous one."""
-    return csv.publish_csv(manifest_csv_frame(manifest), location, manifest_order())
+    return csv.publish_csv(manifest_csv_frame(manifest), location, manifest_order(), on_written)
 
 
 def read_published_manifest(spark: SparkSession, location: str) -> DataFrame:
@@ -184,7 +186,8 @@ def split_quarantine(inventory: DataFrame, location: str) -> versions.Version:
 def validate_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split the inventory into usable and quarantined rows; return both, read back."""
     written = split_quarantine(Tables(spark, tables_dir).inventory(), work_area(spark, "validated_inventory"))
-    return spark.read.parquet(written.path).select("mode", "district", "file_type", "key", "last_modified", "reason")
+    columns = "mode string, district string, file_type string, key string, last_modified timestamp_ntz, reason string"
+    return spark.read.schema(columns).parquet(written.path)
 
 
 def record_loaded(manifest: DataFrame, location: str) -> DataFrame:

@@ -347,9 +347,13 @@ def awaiting_marker_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_listings(inventory: DataFrame, min_days: int = 1) -> DataFrame:
-    """Rows first listed more than ``min_days`` whole days after their modification time."""
-    lag = F.datediff(F.to_date("listed_at"), F.to_date("last_modified"))
-    return inventory.where(lag > F.lit(min_days)).select(
+    """Rows first listed more than ``min_days`` times 24 hours after their modification time.
+
+    ``lag_days`` counts the whole days that passed.
+    """
+    lag = F.timestamp_diff("DAY", F.col("last_modified"), F.col("listed_at"))
+    late = F.col("listed_at") > F.timestamp_add("DAY", F.lit(min_days), F.col("last_modified"))
+    return inventory.where(late).select(
         "mode", "district", "file_type", "key", "last_modified", "listed_at", lag.cast("int").alias("lag_days")
     )
 

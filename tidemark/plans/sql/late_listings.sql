@@ -1,5 +1,5 @@
--- Rows first listed more than one whole day after their modification time.
+-- Rows first listed more than 24 hours after their modification time, with the whole days that passed.
 SELECT mode, district, file_type, key, last_modified, listed_at,
-       CAST(date_diff('day', CAST(last_modified AS DATE), CAST(listed_at AS DATE)) AS INTEGER) AS lag_days
+       CAST(date_sub('day', last_modified, listed_at) AS INTEGER) AS lag_days
 FROM file_inventory
-WHERE date_diff('day', CAST(last_modified AS DATE), CAST(listed_at AS DATE)) > 1
+WHERE listed_at > last_modified + INTERVAL 1 DAY

@@ -51,28 +51,10 @@ def check_schema(actual: T.StructType, required: T.StructType, table: str) -> No
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
 
 
-# Checks already passed in this process, by path, declared schema and the
-# exact list of files; a table rewritten under new file names is checked again.
-_PASSED_CHECKS: set[tuple[str, str, tuple[str, ...]]] = set()
-
-# Above this many files the check is cheap next to the scan, so it is not remembered.
-_REMEMBER_UP_TO_FILES = 10_000
-
-
 def read_checked(spark: SparkSession, path: str, schema: T.StructType, table: str) -> DataFrame:
-    """Read parquet at ``path`` under ``schema`` after checking the stored schema.
-
-    Inferring the stored schema runs a small Spark job, so a check that
-    passed is remembered for the same files and schema.
-    """
-    df = spark.read.schema(schema).parquet(path)
-    files = df.inputFiles()
-    seen = (path, schema.json(), tuple(sorted(files))) if len(files) <= _REMEMBER_UP_TO_FILES else None
-    if seen is None or seen not in _PASSED_CHECKS:
-        check_schema(spark.read.parquet(path).schema, schema, table)
-        if seen is not None:
-            _PASSED_CHECKS.add(seen)
-    return df
+    """Read parquet at ``path`` under ``schema`` after checking the schema that is stored there now."""
+    check_schema(spark.read.parquet(path).schema, schema, table)
+    return spark.read.schema(schema).parquet(path)
 
 
 def table_path(tables_dir: str, table: str) -> str:
