@@ -9,6 +9,7 @@ import pytest
 
 from tests.conftest import tables_dir
 from tidemark.plans import full_manifest, incremental, reports
+from tidemark.sources.tables import Tables
 
 
 def formatted(df) -> str:
@@ -19,7 +20,13 @@ def formatted(df) -> str:
     return out.getvalue()
 
 
+def winners(spark, tables):
+    """The part of the full manifest that is written before the ledgers are read."""
+    return full_manifest.group_winners(Tables(spark, tables).inventory())
+
+
 JOBS = {
+    "winners": winners,
     "full_manifest": full_manifest.full_manifest_job,
     "incremental_manifest": incremental.incremental_manifest_job,
     "pending_backlog": reports.pending_backlog_job,
@@ -35,14 +42,14 @@ def test_no_nested_loops_or_python(spark, data_root, name):
         assert forbidden not in plan, forbidden
 
 
-@pytest.mark.parametrize("name", ["full_manifest", "incremental_manifest"])
+@pytest.mark.parametrize("name", ["winners", "full_manifest", "incremental_manifest"])
 def test_manifests_use_no_window(spark, data_root, name):
     plan = formatted(JOBS[name](spark, tables_dir(data_root, "sf0.001")))
     assert "Window" not in plan
 
 
 def test_filters_and_columns_reach_the_scan(spark, data_root):
-    plan = formatted(full_manifest.full_manifest_job(spark, tables_dir(data_root, "sf0.001")))
+    plan = formatted(winners(spark, tables_dir(data_root, "sf0.001")))
     assert "PushedFilters: [In(file_type" in plan or "PushedFilters: [IsNotNull(file_type)" in plan
     scans = [line for line in plan.splitlines() if line.strip().startswith("ReadSchema:") and "listed_at" in line]
     assert not scans, scans
