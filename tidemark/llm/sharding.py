@@ -4,8 +4,8 @@ Balanced label propagation: every document starts in a random shard.  In each
 round the documents of a linked group look at where the group's members are
 and ask for the shard that most of them share.  Every shard has a quota of
 rows; requests are served group by group, unlinked documents last, and whoever
-finds a shard full takes the next free place elsewhere.  Members of a group
-that is larger than a shard therefore still lie side by side.
+finds a shard full takes the next free place elsewhere.  A group that is larger
+than a shard asks for as few shards as can hold it.
 
 Column expressions and joins only.
 """
@@ -75,8 +75,13 @@ def place_in_shards(rows: DataFrame, shards: int = 40, rounds: int = 2) -> DataF
     buckets = total // (_ROWS_PER_BUCKET * shards) + 8
     for _ in range(rounds):
         votes = placed.where("linked").groupBy("link", "shard").agg(F.count("*").alias("n"))
-        favourite = votes.groupBy("link").agg(F.max_by("shard", F.struct("n", -F.col("shard"))).alias("favourite"))
-        wishes = placed.join(favourite, "link", "left").select("key", "link", "linked", F.coalesce("favourite", "shard").alias("wish"))
+        favourite = votes.groupBy("link").agg(
+            F.max_by("shard", F.struct("n", -F.col("shard"))).alias("favourite"), F.ceil(F.sum("n") * shards / total).alias("parts")
+        )
+        # A group that no shard can hold asks for as many neighbouring shards as it needs.
+        part = F.pmod(F.xxhash64("key", F.lit("part")), F.col("parts"))
+        wish = F.coalesce((F.col("favourite") + part) % shards, F.col("shard")).cast("int")
+        wishes = placed.join(favourite, "link", "left").select("key", "link", "linked", wish.alias("wish"))
         placed = write_once(_settle(write_once(wishes, "wishes"), shards, total, buckets), "shards")
     return placed.select("key", "shard", "slot")
 

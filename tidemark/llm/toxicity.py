@@ -177,7 +177,7 @@ def learn_markers(
     labels: DataFrame,
     model: dict[str, float],
     sample_docs: int = 40_000,
-    least_docs: int = 3,
+    least_docs: int = 5,
     least_reach: float = 0.01,
     least_share: float = 0.6,
     max_markers: int = 20_000,
