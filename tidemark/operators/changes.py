@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.filters import filter_file_types
-from tidemark.operators.rows import distinct_rows
 from tidemark.schemas import COURSE_GRADE, FILE_COLUMNS, KNOWN_FILE_TYPES, MARKER, STUDENT
 
 
