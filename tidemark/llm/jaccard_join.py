@@ -16,6 +16,8 @@ runs in two steps.
 2. **Pivots.**  Texts that regions connect form neighbourhoods.  Inside one,
    a first pivot orders the texts by distance; for each further pivot only the
    window of texts that the triangle inequality allows is compared exactly.
+   Neighbourhoods too large for one task are spread over many, see
+   ``pivot_regions``.
 
 No step caps a group or drops a candidate, and equal sets are joined once.
 """
@@ -30,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.graph import connected_components
+from tidemark.llm.pivot_regions import links_by_regions
 from tidemark.llm.words import Words, mix, words_of
 from tidemark.sources.stages import keep_matching, write_once
 
@@ -40,7 +43,9 @@ _PART = 0.3
 _PART_END = np.uint64(int(_PART * 2**64))
 _SMALL_SALT = np.uint64(0x5851F42D4C957F2D)
 _BUCKET_GRAMS = 1_000_000
-_REGION_GRAMS = 2_000_000
+_REGION_GRAMS = 1_000_000
+# Sets times n-grams of a neighbourhood that one task compares.
+_REGION_WORK = 500_000_000
 
 
 def _sets(words: Words, k: int) -> Iterator[np.ndarray]:
@@ -201,18 +206,33 @@ def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         label[np.isin(label, joined)] = joined.min()
 
 
+def _wanted(rows: pa.Table | pa.RecordBatch, k: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Neighbourhood, key and n-grams of the rows whose text has the set that ``set_key`` names."""
+    named = zip(rows["component"].to_pylist(), rows["set_key"].to_pylist())
+    for words in words_of(rows["text"], lower=True):
+        for s in _sets(words, k):
+            component, key = next(named)
+            if len(s) and _key(s) == key:
+                yield component, key, s
+
+
+def _packed(k: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(component, key, s.tobytes()) for component, key, s in _wanted(batch, k)]
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else ((), (), ()), (pa.int64(), pa.int64(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays(columns, ["component", "set_key", "grams"])
+
+    return run
+
+
 def _region_links(k: int, percent: int):
     """Links of one bin of neighbourhoods as ``u, v`` pairs of set keys, one pair for each set."""
 
     def run(table: pa.Table) -> pa.Table:
         found: dict[int, dict[int, np.ndarray]] = {}
-        wanted, home = table["set_key"].to_pylist(), table["component"].to_pylist()
-        row = 0
-        for words in words_of(table["text"], lower=True):
-            for s in _sets(words, k):
-                if len(s) and _key(s) == wanted[row]:
-                    found.setdefault(home[row], {})[wanted[row]] = s
-                row += 1
+        for component, key, s in _wanted(table, k):
+            found.setdefault(component, {})[key] = s
         u, v = [], []
         for members in found.values():
             keys = list(members)
@@ -240,15 +260,22 @@ def near_duplicate_groups(docs: DataFrame, k: int = 4, percent: int = 85) -> Dat
     known = sets.where("doc_id IS NOT NULL AND n_shingles > 0")
     near = write_once(_neighbourhoods(docs.where("doc_id IS NOT NULL"), known, k, percent), "near")
     first = known.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-    chosen = write_once(first.join(near.withColumnRenamed("node", "set_key"), "set_key"), "chosen")
-    bins = int((chosen.agg(F.sum("n")).first()[0] or 0) // _REGION_GRAMS) + 1
+    chosen = first.join(near.withColumnRenamed("node", "set_key"), "set_key")
+    total, work = F.sum("n"), F.sum("n").cast("double") * F.count("*")
+    sizes = chosen.groupBy("component").agg(((total > _REGION_GRAMS) | (work > _REGION_WORK)).alias("large"))
+    chosen = write_once(chosen.join(sizes, "component"), "chosen")
+    large = F.col("large")
+    bins = int((chosen.where(~large).agg(F.sum("n")).first()[0] or 0) // _REGION_GRAMS) + 1
+    texts = keep_matching(docs, chosen.select("doc_id")).join(chosen.drop("n"), "doc_id")
     links = (
-        keep_matching(docs, chosen.select("doc_id"))
-        .join(chosen.drop("n"), "doc_id")
+        texts.where(~large)
         .withColumn("bin", F.pmod(F.xxhash64("component"), F.lit(bins)))
         .groupBy("bin")
         .applyInArrow(_region_links(k, percent), "u long, v long")
     )
+    if not chosen.where(large).isEmpty():
+        members = texts.where(large).select("component", "set_key", "text").mapInArrow(_packed(k), "component long, set_key long, grams binary")
+        links = links.union(links_by_regions(write_once(members.dropDuplicates(["set_key"]), "members"), percent))
     # Within a neighbourhood every set already points at one set of its group.
     groups = write_once(links, "links").join(first.select(F.col("set_key").alias("u"), "doc_id"), "u")
     least = groups.groupBy("v").agg(F.min("doc_id").alias("least"))
