@@ -19,7 +19,7 @@ from tidemark.sources.stages import write_once
 
 # Type, pattern, and how many leading characters of the canonical form stay.
 ENTITY_TYPES = (
-    ("email", r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+", 0),
+    ("email", r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+", 0),
     ("password", r"\bpassword=\S+", 9),
     ("token", r'\btoken = "[0-9a-f]{16,}"', 9),
     ("access_key", r"\bAKIA[0-9A-Z]{16}\b", 4),
