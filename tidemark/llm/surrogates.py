@@ -11,6 +11,8 @@ and that none equals a real entity; whoever loses a clash draws again.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,11 +43,21 @@ SYLLABLES = {
     "latin": ("ba", "de", "fi", "go", "ka", "le", "mi", "no", "pa", "re", "si", "to", "va", "ze", "lu", "ra"),
     "cyrillic": ("ба", "де", "фи", "го", "ка", "ле", "ми", "но", "па", "ре", "си", "то", "ва", "зе", "лу", "ра"),
 }
-_ANY = "|".join(f"(?:{pattern})" for _, pattern, _ in ENTITY_TYPES)
+# Every entity holds one of these texts or number shapes, which are quick to look for.
+SIGNS = ("@", "password=", 'token = "', "AKIA", "Mr", "Ms", "Herr", "Señor", "Monsieur", "Frau", "Madame", "Господин", "Госпожа")
+NUMBER_SIGNS = r"\+[0-9]|[0-9]{4}[ -]?[0-9]{4}|[0-9]\.[0-9]{1,3}\.[0-9]"
+# What entities other than mail addresses begin with; spares trying each pattern at every character.
+_BEGINS = "(?=[pt+A0-9MHSFГ])"
+_ANY = f"(?:{ENTITY_TYPES[0][1]})|{_BEGINS}(?:{'|'.join(f'(?:{pattern})' for _, pattern, _ in ENTITY_TYPES[1:])})"
 _DIGITS_ONLY = ("phone", "card")
 _NAMES = ("man", "woman")
 
 
+def may_hold_entities(text: Column) -> Column:
+    """False only for texts without any entity."""
+    return reduce(or_, (text.contains(sign) for sign in SIGNS)) | text.rlike(NUMBER_SIGNS)
+
+
 def _kind(mention: Column) -> Column:
     kind = F.lit(None).cast("string")
     for name, pattern, _ in reversed(ENTITY_TYPES):
@@ -146,7 +158,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     docs = docs.drop("n_replaced")
     text = F.col("text")
     keyed = docs.withColumn("_key", F.xxhash64(text))
-    found = keyed.where(text.rlike(_ANY)).select("_key", F.posexplode(F.regexp_extract_all(text, F.lit(f"({_ANY})"), 1)).alias("at", "mention"))
+    # The outer form keeps the planner from extracting all mentions once more in a filter.
+    mentions = F.posexplode_outer(F.regexp_extract_all(text, F.lit(f"({_ANY})"), 1)).alias("at", "mention")
+    found = keyed.where(may_hold_entities(text)).select("_key", mentions).where("mention IS NOT NULL")
     found = found.distinct().withColumn("kind", _kind(F.col("mention"))).withColumn("entity", _canonical(F.col("kind"), F.col("mention")))
     found = write_once(found, "mentions")
     rendered = found.join(assign_surrogates(found, key), ["kind", "entity"]).select(
