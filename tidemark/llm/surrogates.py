@@ -54,8 +54,8 @@ _NAMES = ("man", "woman")
 
 
 def may_hold_entities(text: Column) -> Column:
-    """False only for texts without any entity."""
-    return reduce(or_, (text.contains(sign) for sign in SIGNS)) | text.rlike(NUMBER_SIGNS)
+    """False only for texts without any entity, such as NULL."""
+    return F.coalesce(reduce(or_, (text.contains(sign) for sign in SIGNS)) | text.rlike(NUMBER_SIGNS), F.lit(False))
 
 
 def _kind(mention: Column) -> Column:
@@ -157,10 +157,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     docs = docs.drop("n_replaced")
     text = F.col("text")
-    keyed = docs.withColumn("_key", F.xxhash64(text))
+    keyed = docs.where(may_hold_entities(text)).withColumn("_key", F.xxhash64(text))
     # The outer form keeps the planner from extracting all mentions once more in a filter.
     mentions = F.posexplode_outer(F.regexp_extract_all(text, F.lit(f"({_ANY})"), 1)).alias("at", "mention")
-    found = keyed.where(may_hold_entities(text)).select("_key", mentions).where("mention IS NOT NULL")
+    found = keyed.select("_key", mentions).where("mention IS NOT NULL")
     found = found.distinct().withColumn("kind", _kind(F.col("mention"))).withColumn("entity", _canonical(F.col("kind"), F.col("mention")))
     found = write_once(found, "mentions")
     rendered = found.join(assign_surrogates(found, key), ["kind", "entity"]).select(
@@ -171,10 +171,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     # The text between the mentions, each piece followed by the surrogate of the next mention.
     pieces = F.zip_with(F.split(text, _ANY, -1), F.col("_new"), lambda piece, new: F.concat(piece, F.coalesce(new, F.lit(""))))
     replaced = F.when(F.col("_new").isNull(), text).otherwise(F.array_join(pieces, ""))
-    return keyed.join(changes, "_key", "left").select(
+    changed = keyed.join(changes, "_key", "left").select(
         *[replaced.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
         F.when(F.col("_new").isNull(), 0).otherwise(F.size("_new")).alias("n_replaced"),
     )
+    # All other texts stay where they are and never meet the join.
+    return changed.union(docs.where(~may_hold_entities(text)).withColumn("n_replaced", F.lit(0)))
 
 
 def without_personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
