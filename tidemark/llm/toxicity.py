@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,8 +31,10 @@ READINGS = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "£": "l", "(": "c",
 }
 _EDGES = ".,;:?!\"'()[]{}<>«»„“”…*_-"
-_SEPARATED = re.compile(r"[^\W\d_](?:[.\-_*·][^\W\d_]){2,}", re.UNICODE)
-_TRIPLED = re.compile(r"(.)\1\1")
+_SEPARATORS = ".-_*·"
+_SEPARATED = re.compile(r"[^\W_](?:[.\-_*·]+[^\W_])+")
+_REPEATED = re.compile(r"(.)\1")
+_LONG_RUN = re.compile(r"(.)\1{3,}")
 _SHORTEST, _LONGEST_PREFIX, _LONGEST_WORD = 4, 8, 40
 _SWAP_COST, _REPEAT_COST = 1.0, 0.5
 _CACHE = 200_000
@@ -77,8 +79,7 @@ def character_model(docs: DataFrame, max_trigrams: int = 50_000) -> dict[str, fl
 
 def restore(token: str, model: dict[str, float]) -> str:
     """The likeliest plain word behind a disguised one, by Viterbi search over its possible letters."""
-    if _SEPARATED.fullmatch(token):
-        token = re.sub(r"[.\-_*·]", "", token)
+    token = "".join(c for c in token if c not in _SEPARATORS)
     rare = model[""]
     # Last two letters -> cost and letters so far.
     best = {"^^": (0.0, "")}
@@ -99,32 +100,86 @@ def restore(token: str, model: dict[str, float]) -> str:
     return min((cost + model.get(last + "$", rare), word) for last, (cost, word) in best.items())[1]
 
 
+def _cost(word: str, model: dict[str, float]) -> float:
+    """What ``word`` costs as it is written."""
+    padded = f"^^{word}$"
+    return sum(model.get(padded[i : i + 3], model[""]) for i in range(len(padded) - 2))
+
+
 def _disguised(word: str) -> bool:
-    if len(word) > _LONGEST_WORD or len(word) < 3:
-        return False
+    """Whether ``word`` has another reading: by symbols, separators or repeated letters."""
     if word.isalpha():
-        return bool(_TRIPLED.search(word))
-    letters = sum(c.isalpha() for c in word)
-    return bool(_SEPARATED.fullmatch(word)) or letters >= 1 and 2 * letters >= len(word) - 1 and all(c.isalpha() or c in READINGS for c in word)
+        return bool(_REPEATED.search(word))
+    return all(c.isalpha() or c in READINGS or c in _SEPARATORS for c in word)
 
 
 class _Reader:
-    """The plain words of a text, with restored spellings; remembers words it has seen."""
+    """The plain words of a text, with restored spellings; remembers words it has seen.
 
-    def __init__(self, model: dict[str, float]):
-        self.model, self.known = model, {}
+    With ``markers``, only readings that can begin with one are looked for.
+    """
+
+    def __init__(self, model: dict[str, float], markers: Iterable[str] = ()):
+        self.model, self.known, self.opening = model, {}, {}
+        self.whole = {m[:-1] for m in markers if m.endswith("$") and len(m) > _SHORTEST}
+        self.begun = {w[:n] for w in self.whole for n in range(len(w) + 1)}
+        self.starts = {m.removesuffix("$") for m in markers}
+        self.towards = {w[:n] for w in self.starts for n in range(len(w) + 1)}
 
     def forms(self, word: str) -> tuple[str, ...]:
         found = self.known.get(word)
         if found is None:
             # Symbols at the edges may be letters in disguise, so both readings count.
             bare = word.strip(_EDGES)
-            found = tuple({bare, *(restore(x, self.model) for x in {word.rstrip(".,;:?"), bare} if _disguised(x))} - {""})
+            hidden = {_LONG_RUN.sub(r"\1\1\1", x) for x in {word.rstrip(".,;:?"), bare} if _disguised(x) and self._may_mark(x)}
+            # A symbol can stand for several letters, so a marker may hide behind a less likely reading.
+            marked = {w for x in hidden for w in self._opens(x) & self.whole if self._likelier(w, [x])}
+            found = tuple({bare, *(restore(x, self.model) for x in hidden), *marked} - {""})
             if len(self.known) >= _CACHE:
                 self.known.clear()
             self.known[word] = found
         return found
 
+    def _may_mark(self, word: str) -> bool:
+        """Whether any reading of ``word`` begins with a marker; without markers all count."""
+        if not self.starts:
+            return True
+        now = {""}
+        for char in word:
+            if char not in _SEPARATORS:
+                letters = char if char.isalpha() else READINGS.get(char, "")
+                now = {b + x for b in now for x in letters if b + x in self.towards} | {b for b in now if b and b[-1] in letters}
+                if not now:
+                    return False
+                if not now.isdisjoint(self.starts):
+                    return True
+        return False
+
+    def _follow(self, begun: Iterable[str], piece: str) -> set[str]:
+        """The beginnings of markers that ``piece`` makes of those before it."""
+        now = set(begun)
+        for char in piece:
+            letters = char if char.isalpha() else READINGS.get(char, "")
+            then = {b + x for b in now for x in letters if b + x in self.begun} | {b for b in now if b and b[-1] in letters}
+            now = then if char.isalnum() else then | now
+            if not now:
+                break
+        return now - {""}
+
+    def _opens(self, piece: str) -> set[str]:
+        two = piece[:2]
+        if two not in self.begun and two.isalpha() and two[0] != two[-1]:
+            return set()
+        found = self.opening.get(piece)
+        if found is None:
+            if len(self.opening) >= _CACHE:
+                self.opening.clear()
+            found = self.opening[piece] = self._follow([""], piece)
+        return found
+
+    def _likelier(self, word: str, pieces: list[str]) -> bool:
+        return _cost(word, self.model) < sum(_cost(p.strip(_EDGES), self.model) for p in pieces)
+
     def words(self, text: str) -> set[str]:
         tokens = text.lower().split()
         plain = set(tokens)
@@ -216,7 +271,7 @@ def learn_markers(
 
 def _scored(model: dict[str, float], markers: dict[str, float]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, shares = _Reader(model), {}
+        reader, shares = _Reader(model, markers), {}
         for batch in batches:
             scores = []
             for text in batch["text"].to_pylist():
