@@ -4,7 +4,9 @@ Writers hide abusive words by leetspeak (``1d10t``), spacing (``i d i o t``)
 and repetition (``idiooot``).  Such a word is read as the output of a noisy
 channel: every character opens a few possible letters, and a Viterbi search
 picks the likeliest reading under a character trigram model.  The model is
-counted over the words of all documents.
+counted over the words of all documents.  Words in pieces are put together
+along the spelling of the marker words, from every piece on; the character
+model decides whether the whole word is likelier than its pieces.
 
 Scores come from marker words learned from labelled texts: word beginnings,
 or whole words, that occur almost only in toxic texts.  They are looked up in
@@ -116,11 +118,11 @@ def _disguised(word: str) -> bool:
 class _Reader:
     """The plain words of a text, with restored spellings; remembers words it has seen.
 
-    With ``markers``, only readings that can begin with one are looked for.
+    With ``markers``, words in pieces are put together if they are markers.
     """
 
     def __init__(self, model: dict[str, float], markers: Iterable[str] = ()):
-        self.model, self.known, self.opening = model, {}, {}
+        self.model, self.known, self.opening, self.pairs = model, {}, {}, {}
         self.whole = {m[:-1] for m in markers if m.endswith("$") and len(m) > _SHORTEST}
         self.begun = {w[:n] for w in self.whole for n in range(len(w) + 1)}
         self.starts = {m.removesuffix("$") for m in markers}
@@ -180,19 +182,34 @@ class _Reader:
     def _likelier(self, word: str, pieces: list[str]) -> bool:
         return _cost(word, self.model) < sum(_cost(p.strip(_EDGES), self.model) for p in pieces)
 
+    def joined(self, tokens: list[str]) -> set[str]:
+        """Markers written in several pieces."""
+        found, last = set(), len(tokens) - 1
+        openings = {t for t in set(tokens) if self._opens(t)}
+        for i in [i for i, t in enumerate(tokens) if t in openings and i < last]:
+            pair = tokens[i], tokens[i + 1]
+            begun = self.pairs.get(pair)
+            if begun is None:
+                if len(self.pairs) >= _CACHE:
+                    self.pairs.clear()
+                begun = self.pairs[pair] = self._follow(self._opens(pair[0]), pair[1])
+            end = i + 2
+            while begun:
+                found |= {w for w in begun & self.whole if w not in found and self._likelier(w, tokens[i:end])}
+                if end > last:
+                    break
+                begun = self._follow(begun, tokens[end])
+                end += 1
+        return found
+
     def words(self, text: str) -> set[str]:
-        tokens = text.lower().split()
-        plain = set(tokens)
-        if sum(len(w) == 1 for w in plain) >= 3:
-            run = ""
-            for w in [*tokens, ""]:
-                if len(w) == 1:
-                    run += w
-                else:
-                    if len(run) >= 4:
-                        plain.add(run)
-                    run = ""
-        return {form for w in plain for form in self.forms(w)}
+        text = text.lower()
+        found = {form for w in set(text.split()) for form in self.forms(w)}
+        if self.whole:
+            for separator in _SEPARATORS:
+                text = text.replace(separator, " ")
+            found |= self.joined(text.split())
+        return found
 
 
 def _beginnings(word: str) -> list[str]:
