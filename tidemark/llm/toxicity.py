@@ -20,6 +20,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +42,10 @@ _SHORTEST, _LONGEST_PREFIX, _LONGEST_WORD = 4, 8, 40
 _SWAP_COST, _REPEAT_COST = 1.0, 0.5
 _CACHE = 200_000
 BASE_SCORE = 0.02
-# Counts as a beginning that every text has.
-_ANY = ""
+# Runs of so many words that occur in two toxic texts belong to a shared passage.
+_PASSAGE = 8
+# Standard deviations of a one-sided bound with 99% confidence.
+_SURE = 2.33
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,6 +230,48 @@ def _family(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["text"], batch["toxic"], pa.array(least, pa.int64())], ["text", "toxic", "family"])
 
 
+def _passage_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for words in words_of(batch["text"], lower=True):
+            grams, first = words.grams(_PASSAGE)
+            family = np.repeat(batch["family"].to_numpy()[words.rows], np.diff(first))
+            yield pa.RecordBatch.from_arrays([pa.array(family), pa.array(grams.view(np.int64))], ["family", "run"])
+
+
+def _without_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = []
+        for text, runs in zip(batch["text"], batch["runs"].to_pylist()):
+            if not runs:
+                texts.append(text.as_py())
+                continue
+            for words in words_of(pa.array([text.as_py()]), lower=True):
+                gone = np.zeros(len(words.start), dtype=bool)
+                at = np.flatnonzero(np.isin(words.grams(_PASSAGE)[0].view(np.int64), runs))
+                for k in range(_PASSAGE):
+                    gone[at + k] = True
+                data = words.data.tobytes()
+                texts.append(" ".join(data[a:b].decode() for a, b in zip(words.start[~gone], words.end[~gone])))
+        yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), batch["toxic"]], ["text", "toxic"])
+
+
+def _passages_once(texts: DataFrame) -> DataFrame:
+    """``text, toxic`` where a passage shared by toxic texts stays in one of them only."""
+    runs = texts.where("toxic = 1").select("text", "family").mapInArrow(_passage_runs, "family long, run long").distinct()
+    runs = write_once(runs, "runs")
+    kept = runs.groupBy("run").agg(F.min("family").alias("keeper"), F.count("*").alias("n")).where("n > 1")
+    extra = runs.join(kept, "run").where("family <> keeper").groupBy("family").agg(F.collect_list("run").alias("runs"))
+    extra = extra.withColumn("toxic", F.lit(1))
+    return texts.join(extra, ["family", "toxic"], "left").select("text", "toxic", "runs").mapInArrow(_without_runs, "text string, toxic int")
+
+
+def _least_share(toxic: Column, docs: Column) -> Column:
+    """Lower bound of the true toxic share (Wilson score)."""
+    z = _SURE**2
+    share = toxic / docs
+    return (share + z / (2 * docs) - _SURE * F.sqrt((share * (1 - share) + z / (4 * docs)) / docs)) / (1 + z / docs)
+
+
 def _count_beginnings(model: dict[str, float]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = _Reader(model)
@@ -234,7 +279,7 @@ def _count_beginnings(model: dict[str, float]):
             docs: Counter[str] = Counter()
             toxic: Counter[str] = Counter()
             for text, label in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                found = {b for w in reader.words(text or "") for b in _beginnings(w)} | {_ANY}
+                found = {b for w in reader.words(text or "") for b in _beginnings(w)}
                 docs.update(found)
                 if label == 1:
                     toxic.update(found)
@@ -250,7 +295,6 @@ def learn_markers(
     model: dict[str, float],
     sample_docs: int = 40_000,
     least_docs: int = 5,
-    least_reach: float = 0.01,
     least_share: float = 0.6,
     max_markers: int = 20_000,
 ) -> dict[str, float]:
@@ -258,9 +302,10 @@ def learn_markers(
 
     Fits on at most ``sample_docs`` labelled documents, chosen by hash; of
     texts that share their least word-triple hash (near copies mostly) one
-    counts.  A marker occurs in at least ``least_docs`` toxic texts and in a
-    share of ``least_reach`` of them, which keeps out the words of a passage
-    that happens to be shared by a few toxic texts.  Rows of ``labels`` (``doc_id, toxic``) without either value are
+    counts, and a passage that several toxic texts share counts in one of them.
+    A marker occurs in at least ``least_docs`` toxic texts, however many there
+    are; of the texts that have it, a share of ``least_share`` is toxic, and
+    surely more than half.  Rows of ``labels`` (``doc_id, toxic``) without either value are
     left out; a document with several labels counts as toxic if any says so.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -268,6 +313,7 @@ def learn_markers(
     # At most ``sample_docs`` short rows, so the sample may go to every task.
     texts = docs.where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
     single = texts.mapInArrow(_family, "text string, toxic int, family long").dropDuplicates(["family", "toxic"])
+    single = _passages_once(write_once(single, "labelled"))
     counts = (
         single.select("text", "toxic")
         .mapInArrow(_count_beginnings(model), "start string, docs long, toxic long")
@@ -277,12 +323,7 @@ def learn_markers(
         .withColumn("share", F.col("toxic") / (F.col("docs") + 2))
     )
     counts = write_once(counts, "markers")
-    texts_found = counts.where(F.col("start") == _ANY).first()
-    if texts_found is None:
-        return {}
-    markers = counts.where(
-        (F.col("start") != _ANY) & (F.col("toxic") >= least_reach * texts_found.toxic) & (F.col("share") >= least_share)
-    )
+    markers = counts.where((F.col("share") >= least_share) & (_least_share(F.col("toxic"), F.col("docs")) > 0.5))
     return {r.start: r.share for r in markers.orderBy(F.desc("toxic"), "start").limit(max_markers).collect()}
 
 
