@@ -22,14 +22,14 @@ from tidemark.sources.stages import write_once
 # Type, pattern, and how many leading characters of the canonical form stay.
 ENTITY_TYPES = (
     ("email", r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+", 0),
-    ("password", r"\bpassword=\S+", 9),
-    ("token", r'\btoken = "[0-9a-f]{16,}"', 9),
-    ("access_key", r"\bAKIA[0-9A-Z]{16}\b", 4),
+    ("password", r"\b(?i:password)=\S+", 9),
+    ("token", r'\b(?i:token = "[0-9a-f]{16,}")', 9),
+    ("access_key", r"\b(?i:AKIA[0-9A-Z]{16})\b", 4),
     ("phone", r"(?<!\w)\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}\b", 1),
     ("card", r"(?<![\w.])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}\b", 1),
     ("ip", r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)", 0),
-    ("man", r"(?:\bMr\.?|\bHerr|\bSeñor|\bMonsieur|(?<!\p{L})Господин) \p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?", 0),
-    ("woman", r"(?:\bMrs\.?|\bMs\.?|\bFrau|\bSeñora|\bMadame|(?<!\p{L})Госпожа) \p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?", 0),
+    ("man", r"(?iu:\bMr\.?|\bHerr|\bSeñor|\bMonsieur|(?<!\p{L})Господин) \p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?", 0),
+    ("woman", r"(?iu:\bMrs\.?|\bMs\.?|\bFrau|\bSeñora|\bMadame|(?<!\p{L})Госпожа) \p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?", 0),
 )
 # First names by gender and script.
 FIRST_NAMES = {
@@ -43,11 +43,11 @@ SYLLABLES = {
     "latin": ("ba", "de", "fi", "go", "ka", "le", "mi", "no", "pa", "re", "si", "to", "va", "ze", "lu", "ra"),
     "cyrillic": ("ба", "де", "фи", "го", "ка", "ле", "ми", "но", "па", "ре", "си", "то", "ва", "зе", "лу", "ра"),
 }
-# Every entity holds one of these texts or number shapes, which are quick to look for.
-SIGNS = ("@", "password=", 'token = "', "AKIA", "Mr", "Ms", "Herr", "Señor", "Monsieur", "Frau", "Madame", "Господин", "Госпожа")
-NUMBER_SIGNS = r"\+[0-9]|[0-9]{4}[ -]?[0-9]{4}|[0-9]\.[0-9]{1,3}\.[0-9]"
+# Every entity holds one of these texts in some letter case, or one of these shapes, which are quick to look for.
+SIGNS = ("@", "password=", 'token = "', "akia", "herr", "señor", "monsieur", "frau", "madame", "господин", "госпожа")
+SHAPES = r"\+[0-9]|[0-9]{4}[ -]?[0-9]{4}|[0-9]\.[0-9]{1,3}\.[0-9]|\b[Mm](?:[Rr][Ss]?|[Ss])\.? \p{Lu}"
 # What entities other than mail addresses begin with; spares trying each pattern at every character.
-_BEGINS = "(?=[pt+A0-9MHSFГ])"
+_BEGINS = r"(?=[pPtT+aA0-9mMhHsSfFгГ])(?<!\w)"
 _ANY = f"(?:{ENTITY_TYPES[0][1]})|{_BEGINS}(?:{'|'.join(f'(?:{pattern})' for _, pattern, _ in ENTITY_TYPES[1:])})"
 _DIGITS_ONLY = ("phone", "card")
 _NAMES = ("man", "woman")
@@ -55,7 +55,9 @@ _NAMES = ("man", "woman")
 
 def may_hold_entities(text: Column) -> Column:
     """False only for texts without any entity, such as NULL."""
-    return F.coalesce(reduce(or_, (text.contains(sign) for sign in SIGNS)) | text.rlike(NUMBER_SIGNS), F.lit(False))
+    # An array of one, so that the lower-case text is made once.
+    signs = F.exists(F.array(F.lower(text)), lambda lower: reduce(or_, (lower.contains(sign) for sign in SIGNS)))
+    return F.coalesce(signs | text.rlike(SHAPES), F.lit(False))
 
 
 def _kind(mention: Column) -> Column:
@@ -128,7 +130,8 @@ def _rendered(kind: Column, mention: Column, surrogate: Column) -> Column:
         return F.when(kind.isin(*_DIGITS_ONLY) & ~c.rlike(r"\d"), c).when(c.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
 
     spelled = F.array_join(F.transform(F.sequence(F.lit(1), F.length(mention)), character), "")
-    return F.when(kind.isin(*_NAMES), F.concat(F.regexp_extract(mention, r"\A\S+ ", 0), surrogate)).otherwise(spelled)
+    name = F.when(mention.rlike(r" .*\p{Ll}"), surrogate).otherwise(F.upper(surrogate))
+    return F.when(kind.isin(*_NAMES), F.concat(F.regexp_extract(mention, r"\A\S+ ", 0), name)).otherwise(spelled)
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
