@@ -7,10 +7,7 @@ weighs as often as it occurs) is at least ``similarity``.
 1. Every n-gram of every document is looked up among the items' n-grams.  A
    window without a hit has similarity zero; a hit tells where in the document
    the item would start.
-2. Each window so placed gets a 64-bit SimHash of its n-grams.  Fingerprints
-   are cut into ``radius + 1`` blocks; two that differ in at most ``radius``
-   bits agree in some block, so an equality join on blocks finds all of them.
-3. The exact similarity of the survivors decides.
+2. The exact similarity of every window so placed decides.
 """
 
 from __future__ import annotations
@@ -21,7 +18,6 @@ from pyspark.sql import functions as F
 from tidemark.sources.stages import keep_matching, write_once
 
 WHITE_SPACE = "[ \\t-\\r]+"
-_BITS = 64
 
 
 def _given(value: Column, result) -> Column:
@@ -45,34 +41,6 @@ def _grams(words: Column, n: int) -> Column:
     return _given(words, runs)
 
 
-def _simhash(grams: Column) -> Column:
-    """Bit ``b`` is set if more n-grams have it set than not."""
-    return _given(grams, _majority_bits)
-
-
-def _majority_bits(grams: Column) -> Column:
-    return F.aggregate(
-        F.sequence(F.lit(0), F.lit(_BITS - 1)),
-        F.lit(0).cast("bigint"),
-        lambda bits, b: bits.bitwiseOR(
-            F.when(
-                2 * F.aggregate(grams, F.lit(0), lambda n, g: n + F.getbit(g, b)) > F.size(grams),
-                F.call_function("shiftleft", F.lit(1).cast("bigint"), b),
-            ).otherwise(F.lit(0).cast("bigint"))
-        ),
-    )
-
-
-def _blocks(fingerprint: Column, radius: int) -> Column:
-    """``radius + 1`` blocks of a fingerprint, each with its number."""
-    cuts = [round(i * _BITS / (radius + 1)) for i in range(radius + 2)]
-    blocks = [
-        F.struct(F.lit(i).alias("block"), F.shiftrightunsigned(F.shiftleft(fingerprint, _BITS - hi), _BITS - (hi - lo)).alias("value"))
-        for i, (lo, hi) in enumerate(zip(cuts, cuts[1:]))
-    ]
-    return F.array(*blocks)
-
-
 def _weighted_similarity(a: Column, b: Column) -> Column:
     """Weighted Jaccard similarity of two lists of n-grams."""
     count = lambda grams, g: F.size(F.filter(grams, lambda x: x == g))
@@ -84,7 +52,7 @@ def _weighted_similarity(a: Column, b: Column) -> Column:
 _MOST_SENT = 2_000_000
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, n: int = 5, similarity: float = 0.8, radius: int = 15) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, n: int = 5, similarity: float = 0.8) -> DataFrame:
     """``doc_id, item_id, start_word, similarity``: the best window for each leaked item and document.
 
     ``docs`` has ``doc_id, text`` and ``items`` has ``item_id, text``; other
@@ -96,7 +64,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, n: int = 5, similarity: float
     """
     known = items.select("item_id", word_list(F.col("text")).alias("words")).where((F.size("words") > 0) & F.col("item_id").isNotNull())
     known = known.select("item_id", F.size("words").alias("length"), _grams(F.col("words"), n).alias("item_grams"))
-    known = write_once(known.withColumn("item_print", _simhash(F.col("item_grams"))), "items")
+    known = write_once(known, "items")
     places = known.select("item_id", "length", F.posexplode("item_grams").alias("item_at", "gram"))
     if places.count() <= _MOST_SENT:
         places = F.broadcast(places)
@@ -120,15 +88,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, n: int = 5, similarity: float
             F.slice("grams", F.col("w.start_word") + 1, F.greatest(F.col("w.length") - (n - 1), F.lit(1))).alias("grams"),
         )
         .where(F.size("grams") > 0)
-        .withColumn("print", _simhash(F.col("grams")))
     )
-    windows = write_once(windows, "windows")
-    one = windows.select("*", F.inline(_blocks(F.col("print"), radius))).withColumn("key", F.struct("hit", "block", "value"))
-    other = known.select("*", F.inline(_blocks(F.col("item_print"), radius)))
-    other = other.select("item_id", "item_grams", "item_print", F.struct(F.col("item_id").alias("hit"), "block", "value").alias("key"))
     alike = (
-        one.join(other, "key")
-        .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
+        windows.join(known.select(F.col("item_id").alias("hit"), "item_id", "length", "item_grams"), ["hit", "length"])
         .withColumn("similarity", _weighted_similarity(F.col("grams"), F.col("item_grams")))
         .where(F.col("similarity") >= similarity)
     )
