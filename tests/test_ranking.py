@@ -56,8 +56,8 @@ def test_latest_per_group_equals_first_row(spark, rows):
     w = Window.partitionBy(*group).orderBy(
         F.col("last_modified").desc_nulls_first(),
         F.col("size").desc_nulls_first(),
-        F.col("key").desc_nulls_last(),
-        F.col("file_name").desc_nulls_last(),
+        F.col("key").asc_nulls_last(),
+        F.col("file_name").asc_nulls_last(),
     )
     want = sorted(
         (tuple(r) for r in df.withColumn("_p", F.row_number().over(w)).where("_p = 1").drop("_p").collect()),

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.dates import month_boundary_diff, month_index
 from tidemark.operators.rows import distinct_rows
 from tidemark.schemas import MARKER, MAX_MARKER_MONTHS
+from tidemark.sources.stages import write_once
 
 
 def _time() -> Column:
@@ -78,7 +79,8 @@ def backed_files(
     ``filters.data_files``).  A newer unbacked file does not affect an older
     backed one.
     """
-    reach = marker_reach(inventory, scope, max_months).withColumnRenamed("file_month", "_file_month")
+    # Written first: with its size known, the small marker table goes to the files, which stay where they are.
+    reach = write_once(marker_reach(inventory, scope, max_months).withColumnRenamed("file_month", "_file_month"), "reach")
     return (
         files.withColumn("_file_month", month_index(_time()))
         .join(reach, on=[*scope, "district", "_file_month"], how="inner")
@@ -119,45 +121,76 @@ def marker_interval_join(
     )
 
 
-def next_marker(
+def least_later(times: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """``times`` plus ``name``: the least ``value`` among strictly later rows with the same ``keys``.
+
+    ``times`` has one row per keys and ``last_modified``, and is read twice.
+    A running minimum covers the rest of the row's own hour; the hours after
+    it come from a table with one row per keys and hour.  So no sort covers
+    more than one hour of a district, however many rows that district has.
+    """
+    hour = (F.unix_date(_time().cast("date")) * 24 + F.hour(_time())).alias("_hour")
+    hourly = times.select("*", hour)
+    after = Window.partitionBy(*keys).orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
+    hours = hourly.groupBy(*keys, "_hour").agg(F.min(value).alias("_least")).withColumn("_after", F.min("_least").over(after))
+    inside = Window.partitionBy(*keys, "_hour").orderBy(_time().desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        hourly.withColumn("_inside", F.min(value).over(inside))
+        .join(hours.drop("_least"), [*keys, "_hour"])
+        .select(*times.columns, F.least("_inside", "_after").alias(name))
+    )
+
+
+def next_marker(files: DataFrame, inventory: DataFrame, scope: Sequence[str] = ("mode",)) -> DataFrame:
+    """Distinct ``files`` plus ``next_marker``: the earliest marker time strictly later than
+    the file's, in the same scope and district (NULL if none).
+
+    An as-of join over the distinct times of files and markers, so a district
+    whose files cluster at midnight costs one row per instant.
+    """
+    keys = [*scope, "district"]
+    never = F.lit(None).cast("timestamp_ntz")
+    instants = files.select(*keys, _time(), never.alias("marker")).unionByName(
+        marker_rows(inventory).select(*keys, _time(), _time().alias("marker"))
+    )
+    times = write_once(instants.groupBy(*keys, "last_modified").agg(F.max("marker").alias("marker")), "times")
+    nearest = least_later(times, keys, "marker", "next_marker").drop("marker")
+    return distinct_rows(files).join(nearest, on=[*keys, "last_modified"], how="left")
+
+
+def first_backing(
     files: DataFrame,
     inventory: DataFrame,
     scope: Sequence[str] = ("mode",),
+    max_months: int = MAX_MARKER_MONTHS,
 ) -> DataFrame:
-    """``files`` plus ``next_marker``: the earliest marker time strictly later than
-    the file's, in the same scope and district (NULL if none).
+    """``files`` plus ``backed_at``: when the first marker that backs the file was listed (NULL if none backs it).
 
-    An as-of join.  Distinct times of files and markers are merged per
-    (scope, district, hour) and a running minimum of marker times, newest
-    first with files before markers at equal times, finds the next marker
-    within the same hour.  For files with none in that hour, the earliest
-    marker of any later hour comes from a per-hour table, at most one row per
-    district and hour.  Only distinct times are sorted, so a district whose
-    files cluster at midnight costs one row per instant, and no sort covers
-    more than one district-hour.
+    The latest marker decides whether a file is backed, but any later marker
+    in reach may have been listed first.  The file's own month needs the
+    markers after the file, the following months only their least listing time.
     """
     keys = [*scope, "district"]
-    file_times = files.select(*keys, _time()).distinct().withColumn("_is_file", F.lit(1))
-    marker_times = marker_rows(inventory).select(*keys, _time()).distinct().withColumn("_is_file", F.lit(0))
-    events = file_times.unionByName(marker_times).withColumn("_bucket", F.date_trunc("hour", _time()))
-    marker_time = F.when(F.col("_is_file") == 0, _time())
-
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(_time().desc(), F.col("_is_file").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    listed = marker_rows(inventory).select(*keys, _time(), "listed_at")
+    instants = files.where(F.col("district").isNotNull() & _time().isNotNull()).select(
+        *keys, _time(), F.lit(None).cast("timestamp_ntz").alias("listed_at")
     )
-    same_bucket = events.withColumn("_same_bucket_next", F.min(marker_time).over(in_bucket)).where(F.col("_is_file") == 1)
-
-    later_buckets = Window.partitionBy(*keys).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    buckets = (
-        events.groupBy(*keys, "_bucket")
-        .agg(F.min(marker_time).alias("_bucket_first_marker"))
-        .withColumn("_later_bucket_next", F.min("_bucket_first_marker").over(later_buckets))
-        .drop("_bucket_first_marker")
+    times = instants.unionByName(listed).groupBy(*keys, "last_modified").agg(F.min("listed_at").alias("listed_at"))
+    times = write_once(times.withColumn("_month", month_index(_time())), "times")
+    following = (
+        times.groupBy(*keys, "_month")
+        .agg(F.min("listed_at").alias("_listed"))
+        .where("_listed IS NOT NULL")
+        .withColumn("_month", F.explode(F.sequence(F.col("_month") - F.lit(max_months), F.col("_month") - 1)))
+        .groupBy(*keys, "_month")
+        .agg(F.min("_listed").alias("_following"))
     )
-    nearest = same_bucket.join(buckets, on=[*keys, "_bucket"], how="inner").select(
-        *keys, _time(), F.coalesce("_same_bucket_next", "_later_bucket_next").alias("next_marker")
+    backed = (
+        least_later(times, [*keys, "_month"], "listed_at", "_same_month")
+        .join(following, [*keys, "_month"], "left")
+        .select(*keys, "last_modified", F.least("_same_month", "_following").alias("backed_at"))
     )
-    return files.join(nearest, on=[*keys, "last_modified"], how="left")
+    return files.join(backed, [*keys, "last_modified"], "left")
 
 
 def unbacked_files(
@@ -191,5 +224,5 @@ def unbacked_files(
 
 def months_to_next_marker(files: DataFrame, inventory: DataFrame, scope: Sequence[str] = ("mode",)) -> DataFrame:
     """Distinct ``files`` with ``next_marker`` and ``months``, the month boundaries to it."""
-    with_next = next_marker(distinct_rows(files), inventory, scope)
+    with_next = next_marker(files, inventory, scope)
     return with_next.withColumn("months", month_boundary_diff(_time(), F.col("next_marker")).cast("int"))

@@ -1,7 +1,7 @@
 """Top-1 per group as an aggregate instead of a window.
 
 ``row_number() = 1`` over a window sorts each whole group in one task, which
-fails when one district holds a large share of all rows.  ``max`` of an
+fails when one district holds a large share of all rows.  ``min`` of an
 ordering struct gives the same row, and Spark computes it as a partial
 aggregate on every map task before the shuffle, so each task sends at most
 one row per group it has seen.
@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.ordering import newest_first_struct
 
-_HELPER_FIELDS = ("_time_is_null", "_size_is_null")
-
 
 def latest_per_group(df: DataFrame, group_cols: Sequence[str], drop_null_time: bool = False) -> DataFrame:
     """The newest row of each group: latest time, then largest size (NULL largest).
@@ -29,9 +27,9 @@ def latest_per_group(df: DataFrame, group_cols: Sequence[str], drop_null_time: b
     """
     carry = [c for c in df.columns if c not in group_cols]
     best = df.groupBy(*group_cols).agg(
-        F.max(newest_first_struct(exclude=group_cols, carry=carry)).alias("_best")
+        F.min(newest_first_struct(exclude=group_cols, carry=carry)).alias("_best")
     )
-    out = best.select(*group_cols, "_best.*").drop(*_HELPER_FIELDS)
+    out = best.select(*group_cols, *[F.col("_best")[c].alias(c) for c in carry])
     if drop_null_time:
         out = out.where(F.col("last_modified").isNotNull())
     return out.select(*df.columns)

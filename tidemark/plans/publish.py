@@ -187,7 +187,8 @@ def validate_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split the inventory into usable and quarantined rows; return both, read back."""
     written = split_quarantine(Tables(spark, tables_dir).inventory(), work_area(spark, "validated_inventory"))
     columns = "mode string, district string, file_type string, key string, last_modified timestamp_ntz, reason string"
-    return spark.read.schema(columns).parquet(written.path)
+    # The folder a row lies in adds a column of its own.
+    return spark.read.schema(columns).parquet(written.path).drop("quarantined")
 
 
 def record_loaded(manifest: DataFrame, location: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.flags import increment
-from tidemark.operators import audits, batching, changes, filters, ledger, markers, ordering, ranking, topn
+from tidemark.operators import audits, batching, changes, filters, ledger, markers, ordering, ranking, topn, uploads
 from tidemark.operators.rows import distinct_rows
 from tidemark.plans import full_manifest as fm
 from tidemark.plans import incremental as inc
@@ -122,6 +122,17 @@ def unbacked_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def premature_loads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads made before a completion marker for the file was listed, with when one was, if ever."""
+    t = Tables(spark, tables_dir)
+    return uploads.premature_loads(t.inventory(), t.students(), t.grades())
+
+
+def upload_completeness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each district's uploads, closed by a marker or still open, with what they hold."""
+    return uploads.upload_completeness(Tables(spark, tables_dir).inventory())
+
+
 # Ranking and choosing ---------------------------------------------------------
 
 

@@ -11,5 +11,5 @@ WITH changes AS (
 SELECT *, CAST(row_number() OVER (
     PARTITION BY district
     ORDER BY last_modified ASC NULLS LAST, size DESC NULLS FIRST,
-             key DESC NULLS LAST, file_name DESC NULLS LAST, file_type DESC NULLS LAST) AS INTEGER) AS rank_row
+             key ASC NULLS LAST, file_name ASC NULLS LAST, file_type ASC NULLS LAST) AS INTEGER) AS rank_row
 FROM changes

@@ -18,15 +18,15 @@ backed AS (
 newest AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY mode, district, file_type
-            ORDER BY last_modified DESC NULLS FIRST, size DESC NULLS FIRST, key DESC NULLS LAST,
-                     file_name DESC NULLS LAST) AS pos
+            ORDER BY last_modified DESC NULLS FIRST, size DESC NULLS FIRST, key ASC NULLS LAST,
+                     file_name ASC NULLS LAST) AS pos
         FROM files) WHERE pos = 1
 ),
 chosen AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY mode, district, file_type
-            ORDER BY last_modified DESC NULLS FIRST, size DESC NULLS FIRST, key DESC NULLS LAST,
-                     file_name DESC NULLS LAST) AS pos
+            ORDER BY last_modified DESC NULLS FIRST, size DESC NULLS FIRST, key ASC NULLS LAST,
+                     file_name ASC NULLS LAST) AS pos
         FROM backed) WHERE pos = 1
 )
 SELECT n.mode, n.district, n.file_type, n.key AS newest_key, n.last_modified AS newest_modified,

@@ -26,7 +26,7 @@ ranked AS (
         row_number() OVER (
             PARTITION BY mode, district, file_type
             ORDER BY last_modified DESC NULLS FIRST, size DESC NULLS FIRST,
-                     key DESC NULLS LAST, file_name DESC NULLS LAST
+                     key ASC NULLS LAST, file_name ASC NULLS LAST
         ) AS pos
     FROM backed
 ),

@@ -3,7 +3,7 @@ WITH ranked AS (
     SELECT *, row_number() OVER (
         PARTITION BY mode, district, file_type
         ORDER BY last_modified DESC NULLS FIRST, size DESC NULLS FIRST,
-                 key DESC NULLS LAST, file_name DESC NULLS LAST) AS pos
+                 key ASC NULLS LAST, file_name ASC NULLS LAST) AS pos
     FROM (SELECT DISTINCT mode, district, file_type, file_name, last_modified, key, size
           FROM file_inventory
           WHERE file_type IN ('student', 'course_grade') AND district IS NOT NULL

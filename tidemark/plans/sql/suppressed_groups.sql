@@ -15,7 +15,7 @@ ranked AS (
     SELECT *, row_number() OVER (
         PARTITION BY mode, district, file_type
         ORDER BY last_modified DESC NULLS FIRST, size DESC NULLS FIRST,
-                 key DESC NULLS LAST, file_name DESC NULLS LAST) AS pos
+                 key ASC NULLS LAST, file_name ASC NULLS LAST) AS pos
     FROM backed
 )
 SELECT mode, district, file_type, file_name, key, last_modified

@@ -132,9 +132,9 @@ class StreamingManifest:
                 .withColumn("_backed", F.coalesce(F.col("last_modified") < F.col("backed_until"), F.lit(False)))
                 .withColumn("_order", newest_first_struct(exclude=GROUP))
             )
-            best = rated.where("_backed").groupBy(*GROUP).agg(F.max("_order").alias("_best"))
+            best = rated.where("_backed").groupBy(*GROUP).agg(F.min("_order").alias("_best"))
             is_winner = F.col("_backed") & F.col("_order").eqNullSafe(F.col("_best"))
-            may_still_win = ~F.col("_backed") & (F.col("_best").isNull() | (F.col("_order") > F.col("_best")))
+            may_still_win = ~F.col("_backed") & (F.col("_best").isNull() | (F.col("_order") < F.col("_best")))
             candidates = (
                 rated.join(best, GROUP, "left")
                 .where(is_winner | may_still_win)
