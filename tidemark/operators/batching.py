@@ -9,10 +9,12 @@ most ``size`` rows of that batch.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.operators.ranking import number_rows
 from tidemark.schemas import (
@@ -23,6 +25,7 @@ from tidemark.schemas import (
     STUDENT,
     STUDENTS_DATASET,
 )
+from tidemark.sources.stages import write_once
 
 NULL_TEXT = "None"
 
@@ -47,8 +50,9 @@ def assign_batches(
 
     Rows are numbered from 0 within each dataset in ``order_by`` order, which
     should be total; row ``i`` is row ``i mod size`` of batch ``i div size``.
+    ``df`` is written first, because finding key ranges reads it once more.
     """
-    numbered = number_rows(df, [dataset_col], order_by, "_position", start=0)
+    numbered = number_rows(write_once(df, "to_batch"), [dataset_col], order_by, "_position", start=0)
     position = F.col("_position").cast("bigint")
     return (
         numbered.withColumn("batch_no", F.floor(position / F.lit(size)).cast("bigint"))
@@ -142,3 +146,36 @@ def batch_count(manifest: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
         n.alias("n_rows"),
         ((n + F.lit(size - 1)) / F.lit(size)).cast("bigint").alias("n_batches"),
     )
+
+
+def read_messages(messages: DataFrame, schema: T.StructType) -> DataFrame:
+    """The rows inside batch messages: ``label, row_no`` (from 0) and the columns of ``schema``.
+
+    Only ``label`` and ``payload`` of ``messages`` are used.  All lines of a
+    payload have the header's length and all cells of a column end at the same
+    place, so cells are cut by position: spaces and line breaks inside them do
+    no harm.  Leading spaces cannot be told from padding and are lost, and the
+    text ``None`` comes back as NULL.  A payload that ``render_batches`` did not
+    write with these columns fails.
+    """
+    names = schema.fieldNames()
+    header = F.substring_index("payload", "\n", 1)
+    # Each group is one header cell with its padding and the space before it.
+    layout = "^" + "".join(f"( *{re.escape(name)})" if i == 0 else f"( +{re.escape(name)})" for i, name in enumerate(names)) + "$"
+    ends = F.array(*[F.char_length(F.regexp_extract("_header", layout, i + 1)) for i in range(len(names))])
+    width = F.char_length("_header")
+    n_rows = (F.char_length("payload") - width) / (width + 1)
+    wrong = ~F.col("_header").rlike(layout) | (n_rows != F.floor(n_rows)) | (n_rows < 1)
+    checked = F.when(wrong, F.raise_error(F.concat(F.lit("not a batch message: "), F.coalesce("label", F.lit("no label"))))).otherwise(n_rows.cast("int"))
+    lines = (
+        messages.select("label", "payload", header.alias("_header"))
+        .select("label", "payload", width.alias("_width"), ends.alias("_widths"), checked.alias("_n"))
+        .select("*", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("row_no"))
+        .withColumn("_line", F.substring("payload", (F.col("row_no") + 1) * (F.col("_width") + 1) + 1, F.col("_width")))
+    )
+    cells, start = [], F.lit(1)
+    for i, field in enumerate(schema):
+        cell = F.ltrim(F.substring("_line", start, F.col("_widths")[i]))
+        cells.append(F.when(cell != NULL_TEXT, cell).cast(field.dataType).alias(field.name))
+        start = start + F.col("_widths")[i]
+    return lines.select("label", "row_no", *cells)

@@ -181,8 +181,9 @@ def first_backing(
         times.groupBy(*keys, "_month")
         .agg(F.min("listed_at").alias("_listed"))
         .where("_listed IS NOT NULL")
-        .withColumn("_month", F.explode(F.sequence(F.col("_month") - F.lit(max_months), F.col("_month") - 1)))
-        .groupBy(*keys, "_month")
+        .select(*keys, F.explode(F.sequence(F.col("_month") - F.lit(max_months), "_month")).alias("_earlier"), "_month", "_listed")
+        .where("_earlier < _month")
+        .groupBy(*keys, F.col("_earlier").alias("_month"))
         .agg(F.min("_listed").alias("_following"))
     )
     backed = (

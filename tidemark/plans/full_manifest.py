@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import filters, ledger, markers, topn
 from tidemark.schemas import EXCLUDED_DISTRICTS, FILE_COLUMNS, MANIFEST_COLUMNS, MAX_MARKER_MONTHS, check_mode
-from tidemark.sources.tables import Tables
+from tidemark.sources.tables import Tables, scan_inventory
 
 GROUP = ("mode", "district", "file_type")
 
@@ -89,10 +89,13 @@ def mode_manifest(
     return full_manifest(only(inventory), only(students), only(grades), excluded, max_months)
 
 
-def full_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full manifest of all three modes from the tables in ``tables_dir``."""
+def full_manifest_job(spark: SparkSession, tables_dir: str, inventory_dir: str | None = None) -> DataFrame:
+    """Full manifest of all three modes from the tables in ``tables_dir``.
+
+    ``inventory_dir`` names another folder to take the inventory from, such as a repaired one.
+    """
     t = Tables(spark, tables_dir)
-    return full_manifest(t.inventory(), t.students(), t.grades())
+    return full_manifest(scan_inventory(spark, inventory_dir or tables_dir), t.students(), t.grades())
 
 
 def import_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:

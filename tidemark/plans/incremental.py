@@ -71,9 +71,14 @@ def incremental_manifest(current: DataFrame, previous: DataFrame) -> DataFrame:
     return incremental_manifest_from_changes(chg.change_set(current, previous))
 
 
+def archive_rows(inventory: DataFrame) -> DataFrame:
+    """The archive mode's rows of the inventory."""
+    return inventory.where(F.col("mode") == ARCHIVE)
+
+
 def archive_listing(inventory: DataFrame) -> DataFrame:
     """The archive mode's rows of the inventory, on the six file columns."""
-    return inventory.where(F.col("mode") == ARCHIVE).select(*FILE_COLUMNS)
+    return archive_rows(inventory).select(*FILE_COLUMNS)
 
 
 def frozen_archive(spark: SparkSession, inventory: DataFrame, location: str | None = None) -> DataFrame:

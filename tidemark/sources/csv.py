@@ -64,8 +64,8 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[Column] = ()) -> int:
     return read_csv(spark, path, df.schema).count()
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV written by ``write_csv`` with the declared ``schema``."""
+def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+    """Read CSV written by ``write_csv``, from one folder or several, with the declared ``schema``."""
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
 
 
