@@ -60,11 +60,13 @@ def attempt_path(root: str, version: str) -> str:
 
 def commit(spark: SparkSession, root: str, version: Version) -> None:
     """Make ``version`` visible to readers by adding its commit record."""
-    record = spark.createDataFrame(
-        [(version.version, version.path, version.n_rows)],
-        "version string, path string, n_rows bigint",
-    ).withColumn("committed_at", F.localtimestamp())
-    record.coalesce(1).write.mode("errorifexists").json(f"{_commits_path(root)}/{version.version}-{uuid.uuid4().hex[:8]}")
+    record = spark.range(0, 1, 1, 1).select(
+        F.lit(version.version).alias("version"),
+        F.lit(version.path).alias("path"),
+        F.lit(version.n_rows).cast("bigint").alias("n_rows"),
+        F.localtimestamp().alias("committed_at"),
+    )
+    record.write.mode("errorifexists").json(f"{_commits_path(root)}/{version.version}-{uuid.uuid4().hex[:8]}")
 
 
 def _read_commits(spark: SparkSession, path: str) -> DataFrame | None:
