@@ -15,11 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.rows import row_key, unused
 from tidemark.operators.ranking import running_total
 from tidemark.sources.stages import write_once
 
 _GOLDEN = 0.6180339887498949
 _CHUNK = 1 << 16
+_LEAST_SLOTS = 8
 _ROWS_PER_BUCKET = 50_000
 
 
@@ -38,7 +40,7 @@ def share_targets(sizes: Sequence[int], weights: Sequence[float], most: float) -
         weight = sum(weights[i] for i in open_)
         full = {i for i in open_ if left * weights[i] / weight > most * sizes[i]}
         for i in full or open_:
-            targets[i] = most * sizes[i] if full else left * weights[i] / weight
+            targets[i] = float(most * sizes[i]) if full else left * weights[i] / weight
         left -= sum(targets[i] for i in full)
         open_ = open_ - full if full else set()
     return targets
@@ -103,10 +105,14 @@ def take_words(
     )
     covered = F.least(F.col("begins") + F.col("size"), (F.col("block") + 1) * block) - F.greatest(F.col("begins"), F.col("block") * block)
     taken = pieces.join(times, ["source_no", "block"]).groupBy("source_no", "begins").agg(F.sum(covered * F.col("times")).alias("words"))
+    # A source with few slots could miss its target by far; it gives exactly that many words, from the start of its row.
+    wanted = F.round("target").cast("long")
+    rounds = F.floor(wanted / F.col("source_size"))
+    rest = F.greatest(F.least(last + 1, wanted - rounds * F.col("source_size")) - F.col("begins"), F.lit(0))
+    words = F.when(F.col("target") < _LEAST_SLOTS * block, rounds * F.col("size") + rest).otherwise(F.coalesce("words", F.lit(0)))
     # A row of size 0 begins where the next one does, so it must not find that one's words.
-    return (
-        laid.join(taken, ["source_no", "begins"], "left")
-        .select("key", "source", "size", "source_size", "target", F.when(F.col("size") > 0, F.coalesce("words", F.lit(0))).otherwise(0).cast("long").alias("taken"))
+    return laid.join(taken, ["source_no", "begins"], "left").select(
+        "key", "source", "size", "source_size", "target", F.when(F.col("size") > 0, words).otherwise(0).cast("long").alias("taken")
     )
 
 
@@ -117,15 +123,13 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: i
     without words have no share in a mix by words and stay once.  All columns
     pass through; only ``text`` and ``source`` are looked at.
     """
-    keyed = docs.withColumn("_key", F.xxhash64(*docs.columns))
-    taken = take_words(keyed.select(F.col("_key").alias("key"), F.col("source"), word_count(F.col("text")).alias("size")), weights, most)
+    key, copies = unused(docs, "_key"), unused(docs, "_copies")
+    keyed = docs.withColumn(key, row_key(docs))
+    taken = take_words(keyed.select(F.col(key).alias("key"), F.col("source"), word_count(F.col("text")).alias("size")), weights, most)
     # Rows equal in every column share a key and are interchangeable.
-    repeats = taken.groupBy("key").agg(F.when(F.max("size") == 0, 1).otherwise(F.round(F.sum("taken") / F.sum("size"))).cast("int").alias("_repeats"))
-    return (
-        keyed.join(repeats.where("_repeats > 0").withColumnRenamed("key", "_key"), "_key")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_repeats"))))
-        .select(*docs.columns)
-    )
+    repeats = taken.groupBy("key").agg(F.when(F.max("size") == 0, 1).otherwise(F.round(F.sum("taken") / F.sum("size"))).cast("int").alias(copies))
+    kept = keyed.join(repeats.where(F.col(copies) > 0).withColumnRenamed("key", key), key)
+    return kept.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*[f"`{c}`" for c in docs.columns])
 
 
 def mixture_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.rows import row_key, unused
 from tidemark.operators.ranking import running_total
 from tidemark.sources.stages import write_once
 
@@ -97,11 +98,13 @@ def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
     NULL text counts as an empty one.
     """
     docs = docs.drop("shard", "slot")
-    keyed = docs.withColumn("_key", F.xxhash64(*docs.columns))
-    placed = place_in_shards(keyed.select(F.col("_key").alias("key"), F.xxhash64(_text(F.col("text"))).alias("link")), shards)
+    key, columns = unused(docs, "_key"), [f"`{c}`" for c in docs.columns]
+    keyed = docs.withColumn(key, row_key(docs))
+    placed = place_in_shards(keyed.select(F.col(key).alias("key"), F.xxhash64(_text(F.col("text"))).alias("link")), shards)
     # Rows equal in every column share a key; one of them is written to each of their places.
-    places = placed.groupBy(F.col("key").alias("_key")).agg(F.collect_list(F.struct("shard", "slot")).alias("_places"))
-    return keyed.dropDuplicates(["_key"]).join(places, "_key").select(*docs.columns, F.inline("_places"))
+    places = placed.groupBy(F.col("key").alias(key)).agg(F.collect_list(F.struct("shard", "slot")).alias("places"))
+    once = keyed.dropDuplicates([key]).join(places.withColumnRenamed("places", unused(keyed, "_places")), key)
+    return once.select(*columns, F.inline(unused(keyed, "_places")))
 
 
 def shard_plan_job(spark: SparkSession, tables_dir: str) -> DataFrame:

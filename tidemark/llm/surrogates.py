@@ -3,8 +3,9 @@
 Every detected entity has a canonical form: a phone or card number its digits,
 anything else its lower-case text.  All mentions of one entity get the same
 surrogate, so references stay intact.  Surrogates are derived with a secret key
-and keep the entity's layout, character classes and script; names keep their
-gender.  A table of all distinct entities checks that no two share a surrogate
+and keep the entity's layout, character classes and script; first names keep their
+gender.  First names and surnames are entities of their own, so "Mr. Doe" stays
+the same person as "Mr. John Doe".  A table of all distinct entities checks that no two share a surrogate
 and that none equals a real entity; whoever loses a clash draws again.
 """
 
@@ -17,6 +18,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.rows import unused
 from tidemark.sources.stages import write_once
 
 # Type, pattern, and how many leading characters of the canonical form stay.
@@ -50,7 +52,10 @@ SHAPES = r"\+[0-9]|[0-9]{4}[ -]?[0-9]{4}|[0-9]\.[0-9]{1,3}\.[0-9]|\b[Mm](?:[Rr][
 _BEGINS = r"(?=[pPtT+aA0-9mMhHsSfFгГ])(?<!\w)"
 _ANY = f"(?:{ENTITY_TYPES[0][1]})|{_BEGINS}(?:{'|'.join(f'(?:{pattern})' for _, pattern, _ in ENTITY_TYPES[1:])})"
 _DIGITS_ONLY = ("phone", "card")
+# Draws before a surrogate may be longer than its entity.
+_SAME_LENGTH = 3
 _NAMES = ("man", "woman")
+SURNAME = "surname"
 
 
 def may_hold_entities(text: Column) -> Column:
@@ -67,9 +72,17 @@ def _kind(mention: Column) -> Column:
     return F.coalesce(kind, F.lit("token"))
 
 
+def _parts(kind: Column, mention: Column) -> Column:
+    """The entities of a mention in order: first name and surname of a person, anything else as a whole."""
+    part = lambda kind, text: F.struct(kind.alias("kind"), text.alias("text"))
+    names = F.split(mention, " ")
+    surname = part(F.lit(SURNAME), F.element_at(names, -1))
+    person = F.when(F.size(names) > 2, F.array(part(kind, F.get(names, F.lit(1))), surname)).otherwise(F.array(surname))
+    return F.when(kind.isin(*_NAMES), person).otherwise(F.array(part(kind, mention)))
+
+
 def _canonical(kind: Column, text: Column) -> Column:
-    bare = F.when(kind.isin(*_NAMES), F.regexp_replace(text, r"\A\S+ ", "")).otherwise(text)
-    return F.when(kind.isin(*_DIGITS_ONLY), F.regexp_replace(text, r"\D", "")).otherwise(F.lower(bare))
+    return F.when(kind.isin(*_DIGITS_ONLY), F.regexp_replace(text, r"\D", "")).otherwise(F.lower(text))
 
 
 def _draw(key: str, *parts: Column) -> Column:
@@ -82,11 +95,17 @@ def _pick(values: tuple[str, ...], number: Column) -> Column:
     return F.get(F.array(*map(F.lit, values)), (number % len(values)).cast("int"))
 
 
-def _surrogate(key: str, kind: Column, entity: Column, attempt: Column) -> Column:
-    """A surrogate for the canonical form ``entity``, of the same shape."""
+def _kept(kind: Column) -> Column:
+    """How many leading characters of an entity of this kind stay."""
     kept = F.lit(0)
     for name, _, n in ENTITY_TYPES:
         kept = F.when(kind == name, n).otherwise(kept)
+    return kept
+
+
+def _surrogate(key: str, kind: Column, entity: Column, attempt: Column) -> Column:
+    """A surrogate for the canonical form ``entity``, of the same shape."""
+    kept = _kept(kind)
     # The last two parts of a mail domain stay, so that it remains a domain of the same kind.
     end = F.when(kind == "email", F.length(entity) - F.length(F.regexp_extract(entity, r"[^.@]+\.[^.@]+\z", 0))).otherwise(F.length(entity))
 
@@ -100,38 +119,48 @@ def _surrogate(key: str, kind: Column, entity: Column, attempt: Column) -> Colum
         changed = F.when(c.rlike(r"\d"), (n % 10).cast("string")).when(c.rlike(r"\p{L}"), letters).otherwise(c)
         return F.when((i <= kept) | (i > end), c).otherwise(changed)
 
+    # A shape that offers too few surrogates, or none, gets a letter longer with every further draw.
+    extra = lambda i: F.substring(F.lit("abcdefghijklmnopqrstuvwxyz"), (_draw(key, kind, entity, attempt, F.lit("extra"), i) % 26 + 1).cast("int"), F.lit(1))
+    longer = F.when(attempt >= _SAME_LENGTH, F.array_join(F.transform(F.sequence(F.lit(1), attempt - _SAME_LENGTH + 1), extra), "")).otherwise("")
+    longer = F.when(kind.isin(*_DIGITS_ONLY), "").otherwise(longer)
     spelled = F.array_join(F.transform(F.sequence(F.lit(1), F.length(entity)), character), "")
+    spelled = F.concat(F.substring(spelled, F.lit(1), kept), longer, F.substring(spelled, kept + 1, F.length(spelled)))
 
     def octet(part: Column, i: Column) -> Column:
         n = _draw(key, kind, entity, attempt, i)
-        return F.when(F.length(part) == 3, 100 + n % 100).when(F.length(part) == 2, 10 + n % 90).otherwise(n % 10).cast("string")
+        return F.when((F.length(part) == 3) | (attempt >= _SAME_LENGTH), 100 + n % 156).when(F.length(part) == 2, 10 + n % 90).otherwise(n % 10).cast("string")
 
     address = F.array_join(F.transform(F.split(entity, r"\."), octet), ".")
 
-    def person(gender: str, script: str) -> Column:
-        first = _pick(FIRST_NAMES[gender, script], _draw(key, kind, entity, attempt, F.lit("first")))
+    def name(script: str) -> Column:
         # Each further draw adds a syllable, so that there are always enough names.
-        syllables = F.transform(F.sequence(F.lit(1), 4 + attempt), lambda i: _pick(SYLLABLES[script], _draw(key, kind, entity, attempt, i)))
-        last = F.initcap(F.array_join(syllables, ""))
-        return F.when(entity.contains(" "), F.concat_ws(" ", first, last)).otherwise(last)
+        length = F.when(kind == SURNAME, 4 + attempt).otherwise(attempt)
+        syllable = lambda i: _pick(SYLLABLES[script], _draw(key, kind, entity, attempt, i))
+        rest = F.when(length > 0, F.array_join(F.transform(F.sequence(F.lit(1), length), syllable), "")).otherwise("")
+        first = lambda gender: _pick(FIRST_NAMES[gender, script], _draw(key, kind, entity, attempt, F.lit("first")))
+        begun = F.when(kind == "man", first("man")).when(kind == "woman", first("woman")).otherwise("")
+        return F.lower(F.concat(begun, rest))
 
-    name = F.when(entity.rlike("[а-я]"), F.when(kind == "man", person("man", "cyrillic")).otherwise(person("woman", "cyrillic")))
-    name = name.otherwise(F.when(kind == "man", person("man", "latin")).otherwise(person("woman", "latin")))
-    return F.when(kind.isin(*_NAMES), name).when(kind == "ip", address).otherwise(spelled)
+    named = F.when(entity.rlike("[а-я]"), name("cyrillic")).otherwise(name("latin"))
+    return F.when(kind.isin(*_NAMES, SURNAME), named).when(kind == "ip", address).otherwise(spelled)
 
 
 def _rendered(kind: Column, mention: Column, surrogate: Column) -> Column:
     """The surrogate in the layout and letter case of a mention."""
 
-    def character(i: Column) -> Column:
-        c = F.substring(mention, i, F.lit(1))
+    # A longer surrogate has its further letters where those begin that change.
+    longer = F.when(kind.isin(*_DIGITS_ONLY), 0).otherwise(F.length(surrogate) - F.length(mention))
+
+    def character(place: Column) -> Column:
+        i = place
+        c = F.substring(mention, F.greatest(i - longer, F.least(i, _kept(kind) + 1)), F.lit(1))
         at = F.when(kind.isin(*_DIGITS_ONLY), F.length(F.regexp_replace(F.substring(mention, F.lit(1), i), r"\D", ""))).otherwise(i)
         new = F.substring(surrogate, at, F.lit(1))
         return F.when(kind.isin(*_DIGITS_ONLY) & ~c.rlike(r"\d"), c).when(c.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
 
-    spelled = F.array_join(F.transform(F.sequence(F.lit(1), F.length(mention)), character), "")
-    name = F.when(mention.rlike(r" .*\p{Ll}"), surrogate).otherwise(F.upper(surrogate))
-    return F.when(kind.isin(*_NAMES), F.concat(F.regexp_extract(mention, r"\A\S+ ", 0), name)).otherwise(spelled)
+    spelled = F.array_join(F.transform(F.sequence(F.lit(1), F.length(mention) + longer), character), "")
+    name = F.when(mention.rlike(r"\p{Ll}"), F.initcap(surrogate)).otherwise(F.upper(surrogate))
+    return F.when(kind.isin(*_NAMES, SURNAME), name).otherwise(spelled)
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -160,15 +189,25 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     docs = docs.drop("n_replaced")
     text = F.col("text")
+    clash = {c: unused(docs, c) for c in docs.columns if c.lower() in ("_key", "_new")}
+    if clash:
+        # Own columns of these names step aside while the join needs them.
+        moved = replace_personal_data(docs.withColumnsRenamed({c: f"{new}kept" for c, new in clash.items()}), key)
+        return moved.withColumnsRenamed({f"{new}kept": c for c, new in clash.items()})
     keyed = docs.where(may_hold_entities(text)).withColumn("_key", F.xxhash64(text))
     # The outer form keeps the planner from extracting all mentions once more in a filter.
     mentions = F.posexplode_outer(F.regexp_extract_all(text, F.lit(f"({_ANY})"), 1)).alias("at", "mention")
     found = keyed.select("_key", mentions).where("mention IS NOT NULL")
-    found = found.distinct().withColumn("kind", _kind(F.col("mention"))).withColumn("entity", _canonical(F.col("kind"), F.col("mention")))
-    found = write_once(found, "mentions")
+    found = found.distinct().withColumn("kind", _kind(F.col("mention")))
+    title = F.when(F.col("kind").isin(*_NAMES), F.regexp_extract("mention", r"\A\S+ ", 0)).otherwise("")
+    parts = found.select("_key", "at", title.alias("title"), F.posexplode(_parts(F.col("kind"), F.col("mention"))).alias("part_no", "part"))
+    found = write_once(parts.select("_key", "at", "title", "part_no", "part.*").withColumn("entity", _canonical(F.col("kind"), F.col("text"))), "mentions")
     rendered = found.join(assign_surrogates(found, key), ["kind", "entity"]).select(
-        "_key", F.struct("at", _rendered(F.col("kind"), F.col("mention"), F.col("surrogate")).alias("new")).alias("change")
+        "_key", "at", "title", F.struct("part_no", _rendered(F.col("kind"), F.col("text"), F.col("surrogate")).alias("new")).alias("part")
     )
+    # A mention has at most two parts.
+    rendered = rendered.groupBy("_key", "at", "title").agg(F.transform(F.array_sort(F.collect_list("part")), lambda p: p["new"]).alias("new"))
+    rendered = rendered.select("_key", F.struct("at", F.concat("title", F.array_join("new", " ")).alias("new")).alias("change"))
     changes = rendered.groupBy("_key").agg(F.transform(F.array_sort(F.collect_list("change")), lambda c: c["new"]).alias("_new"))
     changes = write_once(changes, "changes")
     # The text between the mentions, each piece followed by the surrogate of the next mention.
