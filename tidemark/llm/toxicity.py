@@ -18,14 +18,14 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Set
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import words_of
+from tidemark.llm.words import give_back, words_of
 from tidemark.sources.stages import write_once
 
 # Letters that a character may stand for, besides itself.
@@ -34,29 +34,39 @@ READINGS = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "£": "l", "(": "c",
 }
 _EDGES = ".,;:?!\"'()[]{}<>«»„“”…*_-"
+_STOPS = ".,;:?"
 _SEPARATORS = ".-_*·"
 _SEPARATED = re.compile(r"[^\W_](?:[.\-_*·]+[^\W_])+")
 _REPEATED = re.compile(r"(.)\1")
 _LONG_RUN = re.compile(r"(.)\1{3,}")
-_SHORTEST, _LONGEST_PREFIX, _LONGEST_WORD = 4, 8, 40
+_SHORTEST, _LONGEST_PREFIX = 4, 8
 _SWAP_COST, _REPEAT_COST = 1.0, 0.5
-_CACHE = 200_000
+# Words that a task remembers, and texts that it has in memory at a time.
+_CACHE, _TEXTS = 30_000, 200
 BASE_SCORE = 0.02
+_NOTHING: Set[str] = frozenset()
 # Runs of so many words that occur in two toxic texts belong to a shared passage.
 _PASSAGE = 8
 # Standard deviations of a one-sided bound with 99% confidence.
 _SURE = 2.33
 
 
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in small parts."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _TEXTS):
+            yield batch.slice(start, _TEXTS)
+
+
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     trigrams: Counter[str] = Counter()
-    for batch in batches:
+    for batch in _slices(batches):
         words: Counter[str] = Counter()
         for text in batch["text"].to_pylist():
             words.update((text or "").lower().split())
         for word, n in words.items():
             word = word.strip(_EDGES)
-            if word.isalpha() and len(word) <= _LONGEST_WORD:
+            if word.isalpha() and word.islower():
                 padded = f"^^{word}$"
                 for i in range(len(padded) - 2):
                     trigrams[padded[i : i + 3]] += n
@@ -64,17 +74,19 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_pydict({"gram": list(trigrams), "n": pa.array(trigrams.values(), pa.int64())})
             trigrams.clear()
     yield pa.RecordBatch.from_pydict({"gram": pa.array(trigrams, pa.string()), "n": pa.array(trigrams.values(), pa.int64())})
+    give_back()
 
 
-def character_model(docs: DataFrame, max_trigrams: int = 50_000) -> dict[str, float]:
+def character_model(docs: DataFrame) -> dict[str, float]:
     """Costs (negative log probabilities) of character trigrams, counted over all words of ``docs``.
 
-    ``^`` marks the start of a word and ``$`` its end.  The model keeps the
-    ``max_trigrams`` most frequent trigrams; the key ``""`` has the cost of
-    all others.
+    ``^`` marks the start of a word and ``$`` its end.  The key ``""`` has the
+    cost of trigrams that no word has.  Only words in scripts with letter case
+    count, since only their letters are swapped for symbols; so the alphabets
+    bound the model's size, not the number of documents.
     """
     counts = docs.select("text").mapInArrow(_count_trigrams, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    rows = counts.orderBy(F.desc("n"), "gram").limit(max_trigrams).collect()
+    rows = counts.collect()
     context: Counter[str] = Counter()
     for r in rows:
         context[r.gram[:2]] += r.n
@@ -126,17 +138,22 @@ class _Reader:
 
     def __init__(self, model: dict[str, float], markers: Iterable[str] = ()):
         self.model, self.known, self.opening, self.pairs = model, {}, {}, {}
+        self.closed: set[str] = set()
         self.whole = {m[:-1] for m in markers if m.endswith("$") and len(m) > _SHORTEST}
         self.begun = {w[:n] for w in self.whole for n in range(len(w) + 1)}
         self.starts = {m.removesuffix("$") for m in markers}
         self.towards = {w[:n] for w in self.starts for n in range(len(w) + 1)}
 
     def forms(self, word: str) -> tuple[str, ...]:
+        plain = word.rstrip(_STOPS)
+        # Most words have one reading only and are not worth remembering.
+        if plain.isalpha() and not _REPEATED.search(plain):
+            return (plain,)
         found = self.known.get(word)
         if found is None:
             # Symbols at the edges may be letters in disguise, so both readings count.
             bare = word.strip(_EDGES)
-            hidden = {_LONG_RUN.sub(r"\1\1\1", x) for x in {word.rstrip(".,;:?"), bare} if _disguised(x) and self._may_mark(x)}
+            hidden = {_LONG_RUN.sub(r"\1\1\1", x) for x in {plain, bare} if _disguised(x) and self._may_mark(x)}
             # A symbol can stand for several letters, so a marker may hide behind a less likely reading.
             marked = {w for x in hidden for w in self._opens(x) & self.whole if self._likelier(w, [x])}
             found = tuple({bare, *(restore(x, self.model) for x in hidden), *marked} - {""})
@@ -179,7 +196,7 @@ class _Reader:
         if found is None:
             if len(self.opening) >= _CACHE:
                 self.opening.clear()
-            found = self.opening[piece] = self._follow([""], piece)
+            found = self.opening[piece] = self._follow([""], piece) or _NOTHING
         return found
 
     def _likelier(self, word: str, pieces: list[str]) -> bool:
@@ -188,14 +205,19 @@ class _Reader:
     def joined(self, tokens: list[str]) -> set[str]:
         """Markers written in several pieces."""
         found, last = set(), len(tokens) - 1
-        openings = {t for t in set(tokens) if self._opens(t)}
-        for i in [i for i, t in enumerate(tokens) if t in openings and i < last]:
+        maybe = set(tokens) - self.closed
+        openings = {t for t in maybe if ((two := t[:2]) in self.begun or two[0] == two[-1] or not two.isalpha()) and self._opens(t)}
+        if len(self.closed) >= _CACHE:
+            self.closed.clear()
+        self.closed |= maybe - openings
+        for i in [i for i, t in enumerate(tokens) if t in openings and i < last] if openings else ():
             pair = tokens[i], tokens[i + 1]
             begun = self.pairs.get(pair)
             if begun is None:
                 if len(self.pairs) >= _CACHE:
                     self.pairs.clear()
-                begun = self.pairs[pair] = self._follow(self._opens(pair[0]), pair[1])
+                # Most pairs lead nowhere, and all of these share one empty set.
+                begun = self.pairs[pair] = self._follow(self._opens(pair[0]), pair[1]) or _NOTHING
             end = i + 2
             while begun:
                 found |= {w for w in begun & self.whole if w not in found and self._likelier(w, tokens[i:end])}
@@ -205,14 +227,17 @@ class _Reader:
                 end += 1
         return found
 
+    def in_pieces(self, text: str) -> set[str]:
+        """Markers that the lower-case ``text`` has in several pieces."""
+        if not self.whole:
+            return set()
+        for separator in _SEPARATORS:
+            text = text.replace(separator, " ")
+        return self.joined(text.split())
+
     def words(self, text: str) -> set[str]:
         text = text.lower()
-        found = {form for w in set(text.split()) for form in self.forms(w)}
-        if self.whole:
-            for separator in _SEPARATORS:
-                text = text.replace(separator, " ")
-            found |= self.joined(text.split())
-        return found
+        return {form for w in set(text.split()) for form in self.forms(w)} | self.in_pieces(text)
 
 
 def _beginnings(word: str) -> list[str]:
@@ -275,7 +300,7 @@ def _least_share(toxic: Column, docs: Column) -> Column:
 def _count_beginnings(model: dict[str, float]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = _Reader(model)
-        for batch in batches:
+        for batch in _slices(batches):
             docs: Counter[str] = Counter()
             toxic: Counter[str] = Counter()
             for text, label in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
@@ -285,6 +310,8 @@ def _count_beginnings(model: dict[str, float]):
                     toxic.update(found)
             rows = {"start": pa.array(docs, pa.string()), "docs": pa.array(docs.values(), pa.int64())}
             yield pa.RecordBatch.from_pydict(rows | {"toxic": pa.array([toxic[x] for x in docs], pa.int64())})
+        del reader, docs, toxic
+        give_back()
 
     return run
 
@@ -296,7 +323,6 @@ def learn_markers(
     sample_docs: int = 40_000,
     least_docs: int = 5,
     least_share: float = 0.6,
-    max_markers: int = 20_000,
 ) -> dict[str, float]:
     """Word beginnings that mark toxic texts, with the share of toxic texts among those that have them.
 
@@ -305,7 +331,7 @@ def learn_markers(
     counts, and a passage that several toxic texts share counts in one of them.
     A marker occurs in at least ``least_docs`` toxic texts, however many there
     are; of the texts that have it, a share of ``least_share`` is toxic, and
-    surely more than half.  Rows of ``labels`` (``doc_id, toxic``) without either value are
+    surely more than half.  So the sample bounds the number of markers.  Rows of ``labels`` (``doc_id, toxic``) without either value are
     left out; a document with several labels counts as toxic if any says so.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -324,27 +350,48 @@ def learn_markers(
     )
     counts = write_once(counts, "markers")
     markers = counts.where((F.col("share") >= least_share) & (_least_share(F.col("toxic"), F.col("docs")) > 0.5))
-    return {r.start: r.share for r in markers.orderBy(F.desc("toxic"), "start").limit(max_markers).collect()}
+    return {r.start: r.share for r in markers.collect()}
 
 
 def _scored(model: dict[str, float], markers: dict[str, float]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, shares = _Reader(model, markers), {}
-        for batch in batches:
+        reader = _Reader(model, markers)
+        heads, begun = {m[:_SHORTEST] for m in markers}, {m[:2] for m in markers}
+
+        def share_of(word: str) -> float:
+            if word[:_SHORTEST] not in heads and word + "$" not in markers:
+                return 0.0
+            return max(markers.get(b, 0.0) for b in _beginnings(word))
+
+        # Written words without a marker in any reading; most words of a text are among them.
+        harmless: set[str] = set()
+        for batch in _slices(batches):
             scores = []
             for text in batch["text"].to_pylist():
+                text = (text or "").lower()
+                if len(harmless) >= _CACHE:
+                    harmless.clear()
+                shares, new = {}, set(text.split()) - harmless
+                for written in new:
+                    # The first two letters of a word stay in all its readings, unless one is repeated.
+                    two = written[:2]
+                    if two not in begun and two[0] != two[-1] and written.rstrip(_STOPS).isalpha():
+                        harmless.add(written)
+                        continue
+                    marking = {word: share for word in reader.forms(written) if (share := share_of(word))}
+                    if marking:
+                        shares |= marking
+                    else:
+                        harmless.add(written)
+                shares |= {word: share_of(word) for word in reader.in_pieces(text)}
                 clean = 1 - BASE_SCORE
-                for word in reader.words(text or ""):
-                    share = shares.get(word)
-                    if share is None:
-                        if len(shares) >= _CACHE:
-                            shares.clear()
-                        share = shares[word] = max((markers.get(b, 0.0) for b in _beginnings(word)), default=0.0)
-                    if share:
-                        clean *= 1 - share
+                for _, share in sorted(shares.items()):
+                    clean *= 1 - share
                 scores.append(1 - clean)
             columns = [batch.column(i) for i in range(batch.num_columns)]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(scores, pa.float64())], [*batch.schema.names, "score"])
+        del reader, harmless
+        give_back()
 
     return run
 
