@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.graph import connected_components
 from tidemark.llm.pivot_regions import links_by_regions
-from tidemark.llm.words import Words, mix, words_of
+from tidemark.llm.words import Words, give_back, mix, words_of
 from tidemark.sources.stages import keep_matching, write_once
 
 # Sets of up to this many n-grams are compared on all of them, larger ones on a
@@ -42,7 +42,10 @@ _SMALL = 64
 _PART = 0.3
 _PART_END = np.uint64(int(_PART * 2**64))
 _SMALL_SALT = np.uint64(0x5851F42D4C957F2D)
-_BUCKET_GRAMS = 1_000_000
+# N-grams that one group sorts or compares at a time.
+_BUCKET_GRAMS = 300_000
+# Sets that a task remembers, to send equal ones once.
+_SEEN = 100_000
 _REGION_GRAMS = 1_000_000
 # Sets times n-grams of a neighbourhood that one task compares.
 _REGION_WORK = 500_000_000
@@ -75,6 +78,7 @@ def _sizes(k: int):
             n, part, key = zip(*rows) if rows else ((), (), ())
             columns = [batch["doc_id"], pa.array(n, pa.int64()), pa.array(part, pa.int64()), pa.array(key, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "n_part", "set_key"])
+        give_back()
 
     return run
 
@@ -83,9 +87,12 @@ def _dealt(k: int, percent: int, buckets: int):
     """N-grams packed by bucket: ``bucket, grams, keys, counts``; key ``i`` owns the next ``counts[i]`` n-grams."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
-            grams, owners, seen = [], [], set()
             for words in words_of(batch["text"], lower=True):
+                grams, owners = [], []
+                if len(seen) > _SEEN:
+                    seen.clear()
                 for s in _sets(words, k):
                     key = _key(s) if len(s) else None
                     if key is None or key in seen:
@@ -97,23 +104,26 @@ def _dealt(k: int, percent: int, buckets: int):
                     if len(s) <= _SMALL:
                         grams.append(mix(s ^ _SMALL_SALT))
                         owners.append(~key)
-            if not grams:
-                continue
-            flat = np.concatenate(grams)
-            owner = np.repeat(np.arange(len(owners)), [len(g) for g in grams])
-            bucket = (mix(flat) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            flat, owner, bucket = flat[order], owner[order], bucket[order]
-            cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-            owners = np.array(owners, dtype=np.int64)
-            out = []
-            for b in np.flatnonzero(np.diff(cuts)):
-                part = owner[cuts[b] : cuts[b + 1]]
-                starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
-                counts = np.diff(np.append(starts, len(part))).astype(np.int32)
-                out.append((int(b), flat[cuts[b] : cuts[b + 1]].tobytes(), owners[part[starts]].tobytes(), counts.tobytes()))
-            columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))]
-            yield pa.RecordBatch.from_arrays(columns, ["bucket", "grams", "keys", "counts"])
+                if grams:
+                    yield packed(grams, np.array(owners, dtype=np.int64))
+        give_back()
+
+    def packed(grams: list[np.ndarray], owners: np.ndarray) -> pa.RecordBatch:
+        flat = np.concatenate(grams)
+        owner = np.repeat(np.arange(len(owners)), [len(g) for g in grams])
+        bucket = (mix(flat) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        flat, owner, bucket = flat[order], owner[order], bucket[order]
+        cuts = np.searchsorted(bucket, np.arange(buckets + 1))
+        out = []
+        for b in np.flatnonzero(np.diff(cuts)):
+            part = owner[cuts[b] : cuts[b + 1]]
+            starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+            counts = np.diff(np.append(starts, len(part))).astype(np.int32)
+            out.append((int(b), flat[cuts[b] : cuts[b + 1]].tobytes(), owners[part[starts]].tobytes(), counts.tobytes()))
+        kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
+        columns = [pa.array(c, t) for c, t in zip(zip(*out) if out else ((),) * 4, kinds)]
+        return pa.RecordBatch.from_arrays(columns, ["bucket", "grams", "keys", "counts"])
 
     return run
 
@@ -130,6 +140,7 @@ def _shared(table: pa.Table) -> pa.Table:
     owners = np.diff(np.append(starts, len(gram)))
     owners = np.repeat(owners, owners)
     keep = owners > 1
+    give_back()
     return pa.table({"view_key": key[keep], "gram": gram[keep].view(np.int64), "owners": owners[keep]})
 
 
@@ -265,7 +276,7 @@ def near_duplicate_groups(docs: DataFrame, k: int = 4, percent: int = 85) -> Dat
     sizes = chosen.groupBy("component").agg(((total > _REGION_GRAMS) | (work > _REGION_WORK)).alias("large"))
     chosen = write_once(chosen.join(sizes, "component"), "chosen")
     large = F.col("large")
-    bins = int((chosen.where(~large).agg(F.sum("n")).first()[0] or 0) // _REGION_GRAMS) + 1
+    bins = int((chosen.where(~large).agg(F.sum("n")).first()[0] or 0) // _BUCKET_GRAMS) + 1
     texts = keep_matching(docs, chosen.select("doc_id")).join(chosen.drop("n"), "doc_id")
     links = (
         texts.where(~large)

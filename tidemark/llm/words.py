@@ -1,19 +1,20 @@
 """Words and word n-grams of whole Arrow batches of text, hashed with numpy.
 
 A word is a run of bytes other than the ASCII white space characters (space
-and 0x09 to 0x0D).  All functions work on slices of a few MB of text at a
+and 0x09 to 0x0D).  All functions work on slices of a part of the text at a
 time, so their memory does not depend on the number of rows in a batch.
 """
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-_SLICE_BYTES = 2_000_000
+_SLICE_BYTES = 250_000
 _BASE = 0x9E3779B97F4A7C15 | 1
 _GRAM_BASE = 0xC2B2AE3D27D4EB4F | 1
 _SPACE = np.zeros(256, dtype=bool)
@@ -22,6 +23,17 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
 
+def give_back() -> None:
+    """Return freed memory to the system.
+
+    Python workers outlive their task, and what one keeps is missing in the next.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijective 64-bit scrambling, so that hashes order and bucket evenly."""
     x = x ^ (x >> np.uint64(30))
@@ -87,7 +99,7 @@ class Words:
 
 
 def words_of(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Iterator[Words]:
-    """The words of each row, a few MB at a time; a NULL text has none."""
+    """The words of each row, some rows at a time; a NULL text has none."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks() if texts.num_chunks != 1 else texts.chunk(0)
     if len(texts) == 0:
