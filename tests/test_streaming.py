@@ -102,3 +102,23 @@ def test_streaming_state_drops_superseded_files(spark, run_dir):
     # a1 is backed but older than the backed a5, so it can never win again and is gone;
     # a4 is newer than a5 but not backed yet, so it waits for a later marker.
     assert kept == {("a5", True), ("a4", False), ("a2", True), ("b1", True)}
+
+
+def test_a_batch_of_one_district_rewrites_one_part(spark, run_dir):
+    job = StreamingManifest(f"{run_dir}/state")
+    many = [row(f"D{i}", kind, f"{kind}{i}", t(day), 1) for i in range(40) for kind, day in (("student", 1), ("legacy_transcript", 2))]
+    late = [row("D7", "student", "late", t(3), 1), row("D7", "legacy_transcript", "later", t(4), 1)]
+    indexes = []
+    for batch_id, rows in enumerate([many, late, []]):
+        job.merge_batch(job.relevant_rows(spark.createDataFrame(rows, INVENTORY_SCHEMA)), batch_id)
+        indexes.append(job.state_index(spark, job.last_committed(spark)))
+    first, second, third = indexes
+    assert len(first) > 10 and first.keys() == second.keys() and third == second
+    assert sum(first[p] != second[p] for p in first) == 1
+    everything = spark.createDataFrame(many + late, INVENTORY_SCHEMA)
+    none = spark.createDataFrame([], LEDGER_SCHEMA)
+    assert sorted(job.manifest(spark, none, none).collect()) == sorted(full_manifest(everything, none, none).collect())
+    changes = job.changes(spark, none, none)
+    assert changes.count() == 41 and [r.key for r in changes.where("batch_id > 0").collect()] == ["late"]
+    with pytest.raises(ValueError):
+        StreamingManifest(f"{run_dir}/state", parts=8).candidates(spark)

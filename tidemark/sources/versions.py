@@ -58,6 +58,11 @@ def attempt_path(root: str, version: str) -> str:
     return f"{root.rstrip('/')}/data/{version}-{uuid.uuid4().hex[:8]}"
 
 
+def every_attempt(root: str, table: str) -> str:
+    """A pattern for ``table`` in the folders of all write attempts, uncommitted ones included."""
+    return f"{root.rstrip('/')}/data/*/{table}"
+
+
 def commit(spark: SparkSession, root: str, version: Version) -> None:
     """Make ``version`` visible to readers by adding its commit record."""
     record = spark.range(0, 1, 1, 1).select(

@@ -5,26 +5,30 @@ count: a marker listed months after its files still backs them.  The result
 after every row has arrived equals the batch full manifest.
 
 Each micro-batch is merged into a small per-district state with ordinary
-DataFrame operations (``foreachBatch``):
+DataFrame operations (``foreachBatch``).  The state holds two kinds of rows:
 
-* ``reach``: per (mode, district, file month) the latest marker time that can
+* reach: per (mode, district, file month) the latest marker time that can
   back files of that month (``markers.marker_reach``).  At most seven rows per
   district and marker month; it only grows.
-* ``candidates``: per (mode, district, type) the current winner, plus any
+* candidates: per (mode, district, type) the current winner, plus any
   not-yet-backed files that sort above it and could still win once their
   marker arrives.  A backed file below the winner can never win again, since
   backing is never withdrawn, so it is dropped; the state does not grow with
   the number of files already superseded.
-* ``changes``: the winners that changed in the batch.
 
-Every batch writes a new state version committed under its batch id
-(``sources.versions``).  The job remembers its last committed version; after
-a restart it reads it once from the commit records.  A replayed batch whose
-version is already committed does nothing; a batch stopped part-way left an
-uncommitted folder no reader sees and is recomputed from the previous
-committed version.  Together with the stream's own checkpoint of source
-progress this makes a restart resume exactly where the stopped run left off.
-A state location belongs to one stream checkpoint.
+Districts are dealt to a fixed number of parts by hash.  A batch reads and
+writes only the parts of the districts it has rows of, so its cost follows what
+arrived and not all that ever did.
+
+Every batch writes a new version committed under its batch id
+(``sources.versions``): the parts it changed, the winners that changed, and an
+index that names for each part the version that holds it.  The job remembers
+its last committed version; after a restart it reads it once from the commit
+records.  A replayed batch whose version is already committed does nothing; a
+batch stopped part-way left an uncommitted folder no reader sees and is
+recomputed from the previous committed version.  Together with the stream's own
+checkpoint of source progress this makes a restart resume exactly where the
+stopped run left off.  A state location belongs to one stream checkpoint.
 
 District exclusion applies on input and the ledgers when the manifest is
 read, after the winners are chosen, as in the batch manifest.
@@ -32,7 +36,7 @@ read, after the winners are chosen, as in the batch manifest.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,14 +61,15 @@ from tidemark.sources.tables import loaded_keys
 
 GROUP = ["mode", "district", "file_type"]
 CANDIDATE_COLUMNS = ["mode", *FILE_COLUMNS]
-REACH_SCHEMA = "mode string, district string, file_month int, backed_until timestamp_ntz"
-CANDIDATE_SCHEMA = (
+REACH_COLUMNS = ["mode", "district", "file_month", "backed_until"]
+STATE_SCHEMA = (
     "mode string, district string, file_type string, file_name string, last_modified timestamp_ntz, "
-    "key string, size bigint, is_winner boolean"
+    "key string, size bigint, is_winner boolean, file_month int, backed_until timestamp_ntz"
 )
+INDEX_SCHEMA = "part int, parts int, path string"
 CHANGE_SCHEMA = (
     "mode string, district string, file_type string, file_name string, last_modified timestamp_ntz, "
-    "key string, size bigint, batch_id bigint"
+    "key string, size bigint, batch_id bigint, path string"
 )
 
 
@@ -78,11 +83,15 @@ def inventory_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 @dataclass(frozen=True)
 class StreamingManifest:
-    """The streaming full manifest, with its state kept under ``state_location``."""
+    """The streaming full manifest, with its state kept under ``state_location`` in ``parts`` parts.
+
+    The number of parts is fixed once a state exists.
+    """
 
     state_location: str
     excluded: Sequence[str] = EXCLUDED_DISTRICTS
     max_months: int = MAX_MARKER_MONTHS
+    parts: int = 64
     _progress: dict = field(default_factory=dict, compare=False, repr=False)
 
     # Input ---------------------------------------------------------------------
@@ -94,13 +103,22 @@ class StreamingManifest:
 
     # State ---------------------------------------------------------------------
 
-    def _read_state(self, spark: SparkSession, version: versions.Version | None) -> tuple[DataFrame, DataFrame]:
+    def state_index(self, spark: SparkSession, version: versions.Version | None) -> dict[int, str]:
+        """For each part of the state as of ``version``, the folder that holds it."""
         if version is None:
-            return spark.createDataFrame([], REACH_SCHEMA), spark.createDataFrame([], CANDIDATE_SCHEMA)
-        return (
-            spark.read.schema(REACH_SCHEMA).parquet(f"{version.path}/reach"),
-            spark.read.schema(CANDIDATE_SCHEMA).parquet(f"{version.path}/candidates"),
-        )
+            return {}
+        rows = spark.read.schema(INDEX_SCHEMA).json(f"{version.path}/index").collect()
+        if any(r["parts"] != self.parts for r in rows):
+            raise ValueError(f"the state has {rows[0]['parts']} parts, not {self.parts}")
+        return {r["part"]: r["path"] for r in rows}
+
+    def _read_state(self, spark: SparkSession, folders: Iterable[str]) -> tuple[DataFrame, DataFrame]:
+        """Reach and candidates of some parts."""
+        folders = list(folders)
+        reader = spark.read.schema(STATE_SCHEMA)
+        state = reader.parquet(*folders) if folders else spark.createDataFrame([], STATE_SCHEMA)
+        is_reach = F.col("backed_until").isNotNull()
+        return state.where(is_reach).select(*REACH_COLUMNS), state.where(~is_reach).select(*CANDIDATE_COLUMNS, "is_winner")
 
     def last_committed(self, spark: SparkSession) -> versions.Version | None:
         """The newest committed state version (read from storage once, then remembered)."""
@@ -115,10 +133,13 @@ class StreamingManifest:
         previous = self.last_committed(spark)
         if previous is not None and previous.version >= version:
             return
-        old_reach, old_candidates = self._read_state(spark, previous)
+        part = F.pmod(F.xxhash64("district"), F.lit(self.parts)).cast("int")
+        index = self.state_index(spark, previous)
 
         batch = batch.persist()
         try:
+            touched = [r[0] for r in batch.select(part).distinct().collect()]
+            old_reach, old_candidates = self._read_state(spark, [index[p] for p in touched if p in index])
             reach = (
                 old_reach.unionByName(markers.marker_reach(batch, ("mode",), self.max_months))
                 .groupBy("mode", "district", "file_month")
@@ -143,13 +164,17 @@ class StreamingManifest:
             winners_before = old_candidates.where("is_winner").select(*CANDIDATE_COLUMNS)
 
             def write(path: str) -> None:
-                reach.write.mode("errorifexists").parquet(f"{path}/reach")
-                candidates.write.mode("errorifexists").parquet(f"{path}/candidates")
-                written = spark.read.schema(CANDIDATE_SCHEMA).parquet(f"{path}/candidates")
-                changed = written.where("is_winner").select(*CANDIDATE_COLUMNS).subtract(winners_before)
-                changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(
-                    f"{path}/changes"
-                )
+                # Every district of the batch has a marker's reach or a candidate, so each touched part gets a folder.
+                state = candidates.unionByName(reach, allowMissingColumns=True).withColumn("part", part)
+                state.hint("rebalance", "part").write.mode("errorifexists").partitionBy("part").parquet(f"{path}/state")
+                written = {p: f"{path}/state/part={p}" for p in touched}
+                places = [(p, self.parts, folder) for p, folder in (index | written).items()]
+                spark.createDataFrame(places, INDEX_SCHEMA).coalesce(1).write.mode("errorifexists").json(f"{path}/index")
+                _, now = self._read_state(spark, written.values())
+                changed = now.where("is_winner").select(*CANDIDATE_COLUMNS).subtract(winners_before)
+                changed.select("*", F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(path).alias("path")).write.mode(
+                    "errorifexists"
+                ).parquet(f"{path}/changes")
 
             self._progress["last"] = versions.write_version(spark, self.state_location, write, version=version)
         finally:
@@ -184,8 +209,8 @@ class StreamingManifest:
 
     def candidates(self, spark: SparkSession) -> DataFrame:
         """The kept files as of the last committed batch: winners, and newer files still waiting for a marker."""
-        _, candidates = self._read_state(spark, versions.latest(spark, self.state_location))
-        return candidates
+        index = self.state_index(spark, versions.latest(spark, self.state_location))
+        return self._read_state(spark, index.values())[1]
 
     def winners(self, spark: SparkSession) -> DataFrame:
         """Current winner per (mode, district, type), before any ledger."""
@@ -206,8 +231,8 @@ class StreamingManifest:
         commits = versions.committed_versions(spark, self.state_location)
         if commits is None:
             return spark.createDataFrame([], CHANGES_OUTPUT_SCHEMA)
-        paths = [f"{r['path']}/changes" for r in commits.select("path").distinct().collect()]
-        changed = spark.read.schema(CHANGE_SCHEMA).parquet(*paths)
+        written = spark.read.schema(CHANGE_SCHEMA).parquet(versions.every_attempt(self.state_location, "changes"))
+        changed = written.join(commits.select("path"), "path", "left_semi")
         loaded = loaded_keys(students, grades)
 
         def labelled(rows: DataFrame, change: str) -> DataFrame:
