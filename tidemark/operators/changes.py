@@ -12,9 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.dates import month_index
 from tidemark.operators.filters import filter_file_types
 from tidemark.schemas import COURSE_GRADE, FILE_COLUMNS, KNOWN_FILE_TYPES, MARKER, STUDENT
 
+# Stands for the month of a marker without a time; earlier than any real month.
+_NO_MONTH = -(2**31)
+
 
 def comparable(df: DataFrame) -> DataFrame:
     """The six file columns, in one order, of rows of the three known types."""
@@ -72,23 +76,31 @@ def change_marker_join(changes: DataFrame) -> DataFrame:
     markers; a student row with a NULL district appears once with a NULL
     ``legacy_date``.  Distinct marker times are taken first, so repeated
     markers do not multiply the pairs; ``changes`` has no repeated rows.
+
+    Files first learn the months in which their district has markers, and then
+    meet the markers month by month, so the pairs of a large district are made
+    by many tasks.  A file is copied only for months that give it a pair, or
+    for the month of its own time.
     """
+    month = F.coalesce(month_index(F.col("legacy_date")), F.lit(_NO_MONTH))
     markers = (
         changes.where((F.col("file_type") == MARKER) & F.col("district").isNotNull())
-        .select(F.col("district").alias("_m_district"), F.col("last_modified").alias("legacy_date"))
+        .select("district", F.col("last_modified").alias("legacy_date"))
         .distinct()
+        .withColumn("_month", month)
+    )
+    months = markers.groupBy("district").agg(F.collect_set("_month").alias("_months"))
+    any_time = F.col("file_type") == STUDENT
+    own_month = month_index(F.col("last_modified"))
+    pairs = (
+        changes.where(any_time | (F.col("file_type") == COURSE_GRADE))
+        .join(months, "district")
+        .withColumn("_month", F.explode(F.filter("_months", lambda m: any_time | (m >= own_month))))
+        .join(markers, ["district", "_month"])
+        .where(any_time | (F.col("legacy_date") > F.col("last_modified")))
+        .select(*FILE_COLUMNS, "legacy_date")
     )
-    students = changes.where(F.col("file_type") == STUDENT)
-    grades = changes.where(F.col("file_type") == COURSE_GRADE)
-    student_pairs = students.join(
-        markers, on=F.col("district") == F.col("_m_district"), how="inner"
-    ).select(*FILE_COLUMNS, "legacy_date")
-    grade_pairs = grades.join(
-        markers,
-        on=(F.col("district") == F.col("_m_district")) & (F.col("legacy_date") > F.col("last_modified")),
-        how="inner",
-    ).select(*FILE_COLUMNS, "legacy_date")
-    homeless = students.where(F.col("district").isNull()).select(
+    homeless = changes.where(any_time & F.col("district").isNull()).select(
         *FILE_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("legacy_date")
     )
-    return student_pairs.unionByName(grade_pairs).unionByName(homeless)
+    return pairs.unionByName(homeless)
