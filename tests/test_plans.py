@@ -8,7 +8,8 @@ import io
 import pytest
 
 from tests.conftest import tables_dir
-from tidemark.plans import full_manifest, incremental, reports
+from tidemark.plans import full_manifest, incremental, publish, reports
+from tidemark.schemas import FILE_COLUMNS
 from tidemark.sources.tables import Tables
 
 
@@ -53,3 +54,29 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     assert "PushedFilters: [In(file_type" in plan or "PushedFilters: [IsNotNull(file_type)" in plan
     scans = [line for line in plan.splitlines() if line.strip().startswith("ReadSchema:") and "listed_at" in line]
     assert not scans, scans
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_valid_partners_name_the_incremental_candidates(spark, data_root, folder):
+    tables = tables_dir(data_root, folder)
+    valid = reports.partner_validity_job(spark, tables).where("is_transcript = 'valid'").select(*FILE_COLUMNS)
+    candidates = incremental.incremental_candidates(incremental.archive_changes(spark, tables))
+    assert sorted(valid.collect(), key=repr) == sorted(candidates.collect(), key=repr)
+
+
+def test_the_returned_manifest_is_in_district_order(spark, data_root):
+    rows = publish.ordered_import_manifest_job(spark, tables_dir(data_root, "sf0.01")).collect()
+    keys = [(r.district, r.file_type) for r in rows]
+    assert len(keys) > 1 and keys == sorted(keys)
+
+
+def test_data_files_stay_where_they_are_to_meet_the_markers(spark, data_root):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "300k")
+    try:
+        plan = formatted(full_manifest.manifest_candidates(Tables(spark, tables_dir(data_root, "sf0.1")).inventory()))
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert plan.count("Exchange") == plan.count("BroadcastExchange")

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import month_index
+from tidemark.functions.flags import INVALID, VALID, number_as_boolean, validity_flag
 from tidemark.operators.filters import filter_file_types
-from tidemark.schemas import COURSE_GRADE, FILE_COLUMNS, KNOWN_FILE_TYPES, MARKER, STUDENT
+from tidemark.schemas import COURSE_GRADE, DATA_FILE_TYPES, FILE_COLUMNS, KNOWN_FILE_TYPES, MARKER, STUDENT
 
 # Stands for the month of a marker without a time; earlier than any real month.
 _NO_MONTH = -(2**31)
@@ -104,3 +105,40 @@ def change_marker_join(changes: DataFrame) -> DataFrame:
         *FILE_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("legacy_date")
     )
     return pairs.unionByName(homeless)
+
+
+def partner_validity(ranked: DataFrame) -> DataFrame:
+    """Which changed files of its district can vouch for a changed data file.
+
+    ``ranked`` is a change set numbered oldest first within each district as
+    ``rank_row``.  A data file gets one row per file type its district has
+    (``partner_type``), with the arrival rank of the newest such partner and
+    ``is_transcript``: ``valid`` if the partner is a completion marker, else
+    ``invalid``.  Only strictly later partners count for a course-grade file.
+    A student file without a district stands alone and is valid.
+
+    The files with a valid row are those the incremental manifest chooses
+    from.  Partners are reduced to one row per district and type before files
+    meet them, so nothing grows with the pairs.
+    """
+    dated = F.col("last_modified").isNotNull()
+    partners = (
+        ranked.where(F.col("district").isNotNull())
+        .groupBy("district", F.col("file_type").alias("partner_type"))
+        .agg(
+            F.max("rank_row").alias("_newest"),
+            F.max(F.when(dated, F.col("rank_row"))).alias("_newest_dated"),
+            F.max("last_modified").alias("_latest"),
+        )
+    )
+    any_time = F.col("file_type") == STUDENT
+    rank = F.when(any_time, F.col("_newest")).otherwise(F.col("_newest_dated"))
+    no_marker = number_as_boolean(F.col("rank_row")) & (F.col("partner_type") != MARKER)
+    return (
+        filter_file_types(ranked, DATA_FILE_TYPES)
+        .drop("rank_row")
+        .join(partners, "district", "left")
+        .where(any_time | (F.col("last_modified") < F.col("_latest")))
+        .select(*FILE_COLUMNS, "partner_type", rank.alias("rank_row"))
+        .withColumn("is_transcript", validity_flag(no_marker, INVALID, VALID))
+    )

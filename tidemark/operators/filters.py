@@ -36,11 +36,6 @@ def data_files(df: DataFrame) -> DataFrame:
     )
 
 
-def tag_mode(df: DataFrame, mode: str) -> DataFrame:
-    """Append the mode as ``bucket_type``."""
-    return df.withColumn("bucket_type", F.lit(mode))
-
-
 def project_manifest(df: DataFrame, mode_col: str = "mode") -> DataFrame:
     """The six manifest columns, with the mode renamed ``bucket_type``."""
     return df.select(

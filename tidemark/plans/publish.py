@@ -76,6 +76,11 @@ def read_published_manifest(spark: SparkSession, location: str) -> DataFrame:
     return csv.read_published(spark, location, MANIFEST_CSV_SCHEMA).select(*MANIFEST_COLUMNS)
 
 
+def ordered_import_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The manifest of mode ``import``, returned in district order like the published CSV."""
+    return fm.import_manifest_job(spark, tables_dir).orderBy(*[c.asc_nulls_last() for c in manifest_order()])
+
+
 @dataclass(frozen=True)
 class RunResult:
     mode: str

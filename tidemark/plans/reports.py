@@ -169,6 +169,19 @@ def arrival_rank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.select(*FILE_COLUMNS, F.col("rank_row").cast("int"))
 
 
+def partner_validity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why the incremental manifest may choose a changed data file, or may not."""
+    return changes.partner_validity(arrival_rank_job(spark, tables_dir))
+
+
+def superseded_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data files that a newer file of their mode, district and type has replaced, and by how many days."""
+    rows = _data_rows(Tables(spark, tables_dir).inventory())
+    newest = topn.running_max_newest_first(rows, GROUP, "newest")
+    days = F.datediff("newest", "last_modified").alias("days_behind")
+    return newest.where(F.col("last_modified") < F.col("newest")).select(*MODE_FILE_COLUMNS, "newest", days)
+
+
 def wip_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups whose newest backed time is shared by several distinct files."""
     inv = Tables(spark, tables_dir).inventory()

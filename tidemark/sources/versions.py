@@ -105,19 +105,6 @@ def latest(spark: SparkSession, root: str, before: str | None = None) -> Version
     return Version(row["version"], row["path"], row["n_rows"])
 
 
-def find(spark: SparkSession, root: str, version: str) -> Version | None:
-    """The committed record of exactly ``version``, if there is one.
-
-    Only the records named after ``version`` are listed, so the cost does not
-    grow with the number of versions.
-    """
-    commits = _read_commits(spark, f"{_commits_path(root)}/{version}-*")
-    if commits is None:
-        return None
-    row = commits.where(F.col("version") == F.lit(version)).select("version", "path", "n_rows").first()
-    return None if row is None else Version(row["version"], row["path"], row["n_rows"])
-
-
 def write_version(
     spark: SparkSession,
     root: str,
