@@ -44,6 +44,9 @@ _PART_END = np.uint64(int(_PART * 2**64))
 _SMALL_SALT = np.uint64(0x5851F42D4C957F2D)
 # N-grams that one group sorts or compares at a time.
 _BUCKET_GRAMS = 300_000
+# N-grams that a packed row holds on average, and that a task packs at a time at most.
+_ROW_GRAMS = 64
+_PACKED_GRAMS = 1_000_000
 # Sets that a task remembers, to send equal ones once.
 _SEEN = 100_000
 _REGION_GRAMS = 1_000_000
@@ -84,13 +87,18 @@ def _sizes(k: int):
 
 
 def _dealt(k: int, percent: int, buckets: int):
-    """N-grams packed by bucket: ``bucket, grams, keys, counts``; key ``i`` owns the next ``counts[i]`` n-grams."""
+    """N-grams packed by bucket: ``bucket, grams, keys, counts``; key ``i`` owns the next ``counts[i]`` n-grams.
+
+    The more buckets there are, the more n-grams are packed at a time, so that
+    a row holds enough of them to be worth its own size.
+    """
+    enough = min(buckets * _ROW_GRAMS, _PACKED_GRAMS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        grams, owners, held = [], [], 0
         for batch in batches:
             for words in words_of(batch["text"], lower=True):
-                grams, owners = [], []
                 if len(seen) > _SEEN:
                     seen.clear()
                 for s in _sets(words, k):
@@ -99,13 +107,19 @@ def _dealt(k: int, percent: int, buckets: int):
                         continue
                     seen.add(key)
                     if len(s) * 100 >= _SMALL * percent:
-                        grams.append(s[: np.searchsorted(s, _PART_END)])
+                        # A copy, since a view would keep the whole set in memory.
+                        grams.append(s[: np.searchsorted(s, _PART_END)].copy())
                         owners.append(key)
+                        held += len(grams[-1])
                     if len(s) <= _SMALL:
                         grams.append(mix(s ^ _SMALL_SALT))
                         owners.append(~key)
-                if grams:
+                        held += len(s)
+                if held >= enough:
                     yield packed(grams, np.array(owners, dtype=np.int64))
+                    grams, owners, held = [], [], 0
+        if grams:
+            yield packed(grams, np.array(owners, dtype=np.int64))
         give_back()
 
     def packed(grams: list[np.ndarray], owners: np.ndarray) -> pa.RecordBatch:
