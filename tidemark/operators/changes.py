@@ -12,13 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import month_index
 from tidemark.functions.flags import INVALID, VALID, number_as_boolean, validity_flag
 from tidemark.operators.filters import filter_file_types
+from tidemark.operators.pairing import pair_with_times, times_by_day
 from tidemark.schemas import COURSE_GRADE, DATA_FILE_TYPES, FILE_COLUMNS, KNOWN_FILE_TYPES, MARKER, STUDENT
-
-# Stands for the month of a marker without a time; earlier than any real month.
-_NO_MONTH = -(2**31)
+from tidemark.sources.stages import write_once
 
 
 def comparable(df: DataFrame) -> DataFrame:
@@ -78,26 +76,14 @@ def change_marker_join(changes: DataFrame) -> DataFrame:
     ``legacy_date``.  Distinct marker times are taken first, so repeated
     markers do not multiply the pairs; ``changes`` has no repeated rows.
 
-    Files first learn the months in which their district has markers, and then
-    meet the markers month by month, so the pairs of a large district are made
-    by many tasks.  A file is copied only for months that give it a pair, or
-    for the month of its own time.
+    The pairs of a large district are made by many tasks, see ``pairing``.
     """
-    month = F.coalesce(month_index(F.col("legacy_date")), F.lit(_NO_MONTH))
-    markers = (
-        changes.where((F.col("file_type") == MARKER) & F.col("district").isNotNull())
-        .select("district", F.col("last_modified").alias("legacy_date"))
-        .distinct()
-        .withColumn("_month", month)
-    )
-    months = markers.groupBy("district").agg(F.collect_set("_month").alias("_months"))
+    changes = write_once(changes, "changes")
+    markers = changes.where((F.col("file_type") == MARKER) & F.col("district").isNotNull())
     any_time = F.col("file_type") == STUDENT
-    own_month = month_index(F.col("last_modified"))
+    files = changes.where((any_time | (F.col("file_type") == COURSE_GRADE)) & F.col("district").isNotNull())
     pairs = (
-        changes.where(any_time | (F.col("file_type") == COURSE_GRADE))
-        .join(months, "district")
-        .withColumn("_month", F.explode(F.filter("_months", lambda m: any_time | (m >= own_month))))
-        .join(markers, ["district", "_month"])
+        pair_with_times(files, times_by_day(markers, ["district"]), ["district"])
         .where(any_time | (F.col("legacy_date") > F.col("last_modified")))
         .select(*FILE_COLUMNS, "legacy_date")
     )
